@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kassa.operators import abc, constraints, customers, orders, rankings, sales
+from kassa.operators import abc, catalog, constraints, customers, orders, rankings, sales, status_feed
 from kassa.sources import tables as src
 
 # Fixed reporting date used by the recency and ageing reports.
@@ -218,3 +218,66 @@ def run_sql(spark: SparkSession, location: str) -> DataFrame:
         "WHERE o.order_date >= :since GROUP BY o.status ORDER BY o.status"
     )
     return src.run_sql(spark, db.named(), text, {"since": dt.date(2025, 1, 1)})
+
+
+def unsold_products(spark: SparkSession, location: str) -> DataFrame:
+    return catalog.unsold_products(_db(spark, location, "order_lines", "catalog_products"))
+
+
+def duplicate_product_names(spark: SparkSession, location: str) -> DataFrame:
+    return catalog.duplicate_product_names(_db(spark, location, "catalog_products"))
+
+
+def extract_product_cards(spark: SparkSession, location: str) -> DataFrame:
+    return catalog.extract_product_cards(_db(spark, location, "catalog_pages").pages)
+
+
+def clean_product_names(spark: SparkSession, location: str) -> DataFrame:
+    cards = catalog.extract_product_cards(_db(spark, location, "catalog_pages").pages)
+    return catalog.clean_product_names(cards).select("page_no", "card_no", "name")
+
+
+def parse_product_prices(spark: SparkSession, location: str) -> DataFrame:
+    cards = catalog.extract_product_cards(_db(spark, location, "catalog_pages").pages)
+    return catalog.parse_product_prices(cards, on_error="drop").select("page_no", "card_no", "price")
+
+
+_FEED = ("shop_orders", "order_status_changes")
+
+
+def order_status_history(spark: SparkSession, location: str) -> DataFrame:
+    return status_feed.order_status_history(_db(spark, location, "order_status_changes"))
+
+
+def order_status_as_of(spark: SparkSession, location: str) -> DataFrame:
+    return status_feed.order_status_as_of(_db(spark, location, "order_status_changes"))
+
+
+def stuck_processing_orders(spark: SparkSession, location: str) -> DataFrame:
+    return status_feed.stuck_processing_orders(_db(spark, location, *_FEED), as_of=REPORT_AS_OF)
+
+
+def conflicting_final_statuses(spark: SparkSession, location: str) -> DataFrame:
+    return status_feed.conflicting_final_statuses(_db(spark, location, "order_status_changes"))
+
+
+def snapshot_feed_mismatch(spark: SparkSession, location: str) -> DataFrame:
+    return status_feed.snapshot_feed_mismatch(_db(spark, location, *_FEED))
+
+
+def status_transition_counts(spark: SparkSession, location: str) -> DataFrame:
+    return status_feed.status_transition_counts(_db(spark, location, "order_status_changes"))
+
+
+def order_fulfilment_time(spark: SparkSession, location: str) -> DataFrame:
+    return status_feed.order_fulfilment_time(_db(spark, location, "order_status_changes"))
+
+
+def late_status_changes(spark: SparkSession, location: str) -> DataFrame:
+    return status_feed.late_status_changes(_db(spark, location, "order_status_changes"))
+
+
+def apply_order_status_changes(spark: SparkSession, location: str) -> DataFrame:
+    """Current order table after the feed (the stored, written form is in
+    ``kassa.plans.pipelines``)."""
+    return status_feed.apply_status_changes(_db(spark, location, *_FEED))
