@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kassa.operators import abc, catalog, constraints, customers, orders, rankings, sales, status_feed
+from kassa.operators import abc, catalog, constraints, customers, generate, orders, rankings, sales, status_feed
 from kassa.sources import tables as src
 
 # Fixed reporting date used by the recency and ageing reports.
@@ -277,7 +277,54 @@ def late_status_changes(spark: SparkSession, location: str) -> DataFrame:
     return status_feed.late_status_changes(_db(spark, location, "order_status_changes"))
 
 
-def apply_order_status_changes(spark: SparkSession, location: str) -> DataFrame:
-    """Current order table after the feed (the stored, written form is in
-    ``kassa.plans.pipelines``)."""
+def current_order_statuses(spark: SparkSession, location: str) -> DataFrame:
+    """Current order table after the feed, computed without writing."""
     return status_feed.apply_status_changes(_db(spark, location, *_FEED))
+
+
+def generate_order_items(spark: SparkSession, location: str) -> DataFrame:
+    """Generated lines for every stored order id (seed 0, 50 sellable products)."""
+    orders_df = _db(spark, location, "shop_orders").orders
+    return generate.generate_order_items(orders_df, n_sellable=50, seed=0)
+
+
+def load_shop_tables(spark: SparkSession, location: str) -> DataFrame:
+    from kassa.plans import pipelines
+
+    return pipelines.load_shop_tables(spark, location)
+
+
+def build_catalog_from_pages(spark: SparkSession, location: str) -> DataFrame:
+    from kassa.plans import pipelines
+
+    return pipelines.build_catalog_from_pages(spark, location, on_error="drop")
+
+
+def publish_sales_reports(spark: SparkSession, location: str) -> DataFrame:
+    from kassa.plans import pipelines
+
+    return pipelines.publish_sales_reports(spark, location, as_of=REPORT_AS_OF)
+
+
+def copy_tables_to_database(spark: SparkSession, location: str) -> DataFrame:
+    from kassa.plans import pipelines
+
+    return pipelines.copy_tables_to_database(spark, location)
+
+
+def build_shop_database(spark: SparkSession, location: str) -> DataFrame:
+    """Generated database from the stored listing pages (seed 0, as of 2026-01-01)."""
+    from kassa.plans import pipelines
+    from kassa.session import fresh_output_dir
+
+    pages = _db(spark, location, "catalog_pages").pages
+    return pipelines.build_shop_database(
+        spark, pages, fresh_output_dir(spark, "shop-db"), seed=0, as_of=REPORT_AS_OF
+    )
+
+
+def apply_order_status_changes(spark: SparkSession, location: str) -> DataFrame:
+    """The merged order table as written by the status merge job."""
+    from kassa.plans import pipelines
+
+    return pipelines.apply_order_status_changes(spark, location)
