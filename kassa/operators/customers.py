@@ -16,6 +16,7 @@ from pyspark.sql.types import StringType
 from kassa.functions.cleaning import clean_customers, clean_orders
 from kassa.functions.dates import as_date, day_label, month_index, month_label, month_start
 from kassa.functions.running import running_totals
+from kassa.session import ensure_checkpoint_dir
 from kassa.operators.sales import order_totals_from, sales_lines_from
 from kassa.sources.tables import ShopTables
 
@@ -79,23 +80,21 @@ def customer_lifetime_value(db: ShopTables, status: str = "completed") -> DataFr
     )
 
 
-def _score(df: DataFrame, measure: str, worse_is_larger: bool, n: F.Column, out: str) -> DataFrame:
-    """``1 + floor(5 * w / N)`` where ``w`` counts rows strictly worse on ``measure``."""
-    counted = running_totals(
-        df.withColumn("_one", F.lit(1)),
-        measure,
-        ["_one"],
-        descending=worse_is_larger,
-        suffix=f"_{out}",
-    )
-    # The running count includes rows equal to this one; strictly worse rows are the rest.
-    ties = counted.groupBy(measure).agg(F.count(F.lit(1)).alias(f"_t_{out}"))
-    w = F.col(f"_one_{out}") - F.col(f"_t_{out}")
-    return (
-        counted.join(ties, measure)
-        .withColumn(out, (F.lit(1) + F.floor(F.lit(5) * w / n)).cast("int"))
-        .drop(f"_one_{out}", f"_t_{out}", "_one")
-    )
+def strictly_worse_counts(pop: DataFrame, measure: str, worse_is_larger: bool) -> DataFrame:
+    """``measure, worse``: how many rows of ``pop`` are strictly worse than each value.
+
+    Rows are counted per distinct value, and a distributed running count over those
+    values (best first) gives, for each value, the rows at or below it; removing its own
+    count leaves the strictly worse ones.
+    """
+    per_value = pop.groupBy(measure).agg(F.count(F.lit(1)).alias("_n"))
+    cum = running_totals(per_value, measure, ["_n"], descending=worse_is_larger, suffix="_upto")
+    return cum.select(measure, (F.col("_n_upto") - F.col("_n")).alias("worse"))
+
+
+def _score(worse: F.Column, n: F.Column) -> F.Column:
+    """``1 + floor(5 * worse / N)``."""
+    return (F.lit(1) + F.floor(F.lit(5) * worse / n)).cast("int")
 
 
 def customer_rfm_scores(db: ShopTables, as_of=None, status: str = "completed") -> DataFrame:
@@ -103,7 +102,8 @@ def customer_rfm_scores(db: ShopTables, as_of=None, status: str = "completed") -
 
     A score is ``1 + floor(5 * w / N)``, ``w`` being the customers strictly worse on the
     measure. Ranks come from distributed running counts over distinct values, not from a
-    window over the whole population.
+    window over the whole population. The per-customer population is checkpointed once
+    (it feeds four branches), so the order tables are read a single time.
     """
     orders = clean_orders(db.orders).where(F.col("status") == F.lit(status))
     cust = clean_customers(db.customers).select(F.col("id").alias("customer_id"))
@@ -125,15 +125,27 @@ def customer_rfm_scores(db: ShopTables, as_of=None, status: str = "completed") -
             F.coalesce("_m", F.lit(0)).cast("long").alias("monetary"),
         )
     )
-    n = F.col("_n")
-    scored = pop.crossJoin(F.broadcast(pop.agg(F.count(F.lit(1)).alias("_n"))))
-    # Worse recency is a larger day count: count rows ordered from the largest down.
-    scored = _score(scored, "recency_days", True, n, "r_score")
-    # Worse frequency or monetary is a smaller value: count rows from the smallest up.
-    scored = _score(scored, "frequency", False, n, "f_score")
-    scored = _score(scored, "monetary", False, n, "m_score")
+    ensure_checkpoint_dir(pop.sparkSession)
+    pop = pop.checkpoint()
+    n = pop.agg(F.count(F.lit(1)).alias("_n"))
+    # Worse recency is a larger day count; worse frequency or monetary is a smaller value.
+    r = strictly_worse_counts(pop, "recency_days", True).withColumnRenamed("worse", "_wr")
+    f = strictly_worse_counts(pop, "frequency", False).withColumnRenamed("worse", "_wf")
+    m = strictly_worse_counts(pop, "monetary", False).withColumnRenamed("worse", "_wm")
+    scored = (
+        pop.join(r, "recency_days")
+        .join(f, "frequency")
+        .join(m, "monetary")
+        .crossJoin(F.broadcast(n))
+    )
     return scored.select(
-        "customer_id", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score"
+        "customer_id",
+        "recency_days",
+        "frequency",
+        "monetary",
+        _score(F.col("_wr"), F.col("_n")).alias("r_score"),
+        _score(F.col("_wf"), F.col("_n")).alias("f_score"),
+        _score(F.col("_wm"), F.col("_n")).alias("m_score"),
     )
 
 
