@@ -8,7 +8,7 @@ map-side combined counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kassa.functions.cleaning import clean_orders
@@ -36,19 +36,21 @@ def approx_order_total_quantiles(
 def approx_heavy_products(db: ShopTables, share: float = 0.01) -> DataFrame:
     """Products on at least ``share`` of all order lines with a product.
 
-    Counts are combined map-side, so each task sends one row per product it saw; the
-    per-product table is bounded by the catalog, and the total M is taken from it. The
-    counts are exact, which is within any approximation bound asked for.
+    One pass over the lines: counts are combined map-side, so each task sends one row per
+    product it saw, and the per-product table is bounded by the catalog. The total M is
+    summed from that small table (one number to the driver), and the threshold is applied
+    to the cached counts. The counts are exact, which is within any approximation bound
+    asked for.
     """
     counts = (
         db.lines.where(F.col("product_id").isNotNull())
         .groupBy("product_id")
         .agg(F.count(F.lit(1)).alias("line_count"))
+        .cache()
     )
-    total = counts.agg(F.sum("line_count").alias("_m"))
+    total = counts.agg(F.sum("line_count")).first()[0] or 0
     return (
-        counts.crossJoin(F.broadcast(total))
-        .where(F.col("line_count") >= F.lit(share) * F.col("_m"))
+        counts.where(F.col("line_count") >= F.lit(float(share) * total))
         .orderBy(F.col("line_count").desc(), "product_id")
         .select("product_id", "line_count")
     )

@@ -79,7 +79,7 @@ def association_rules(
     )
     return (
         rules.join(ante, "antecedent")
-        .join(F.broadcast(single) if False else single, "consequent")
+        .join(single, "consequent")
         .select(
             "antecedent",
             "consequent",
@@ -104,31 +104,45 @@ def product_pair_cooccurrence(db: ShopTables, min_orders: int = 5) -> DataFrame:
     return pairs.orderBy(F.col("order_count").desc(), "product_a", "product_b")
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 100, checkpoint_every: int = 5) -> DataFrame:
-    """``node, component``: the smallest node id reachable from each node.
+def connected_components(edges: DataFrame, checkpoint_every: int = 4) -> DataFrame:
+    """``node, component``: the smallest node id reachable from each node over the
+    undirected edges ``a, b``.
 
-    Min-label propagation: each round, every node takes the smallest label among itself
-    and its neighbours. Stops when no label changes; the lineage is cut with reliable
-    checkpoints every few rounds.
+    Each round runs two distributed steps: every node takes the smallest label among
+    itself and its neighbours, then every node takes the label of its label (pointer
+    jumping), which shortens chains so the number of rounds grows with the logarithm of
+    the graph's diameter rather than the diameter. Rounds repeat until no label changes;
+    the loop always ends because labels only decrease. The lineage is cut with reliable
+    checkpoints in the shared checkpoint folder every few rounds, so a lost executor
+    recomputes at most those rounds.
     """
     ensure_checkpoint_dir(edges.sparkSession)
     e = edges.select(F.col("a").alias("src"), F.col("b").alias("dst"))
     both = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     both = both.checkpoint()
-    labels = both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node"))
-    for i in range(max_iterations):
-        proposals = both.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), F.col("label").alias("cand")
+    labels = both.groupBy(F.col("src").alias("node")).agg(F.least(F.col("src"), F.min("dst")).alias("label"))
+    labels = labels.checkpoint()
+    rounds = 0
+    while True:
+        rounds += 1
+        proposals = both.join(labels.withColumnRenamed("node", "src"), "src").groupBy(
+            F.col("dst").alias("node")
+        ).agg(F.min("label").alias("cand"))
+        step = labels.join(proposals, "node", "left").select(
+            "node", F.least("label", F.coalesce("cand", "label")).alias("label")
         )
-        new = (
-            labels.join(proposals.groupBy("node").agg(F.min("cand").alias("cand")), "node", "left")
-            .select("node", F.least("label", F.coalesce("cand", "label")).alias("label"))
+        parent = step.select(F.col("node").alias("label"), F.col("label").alias("grand"))
+        new = step.join(parent, "label", "left").select(
+            "node", F.least("label", F.coalesce("grand", "label")).alias("label")
         )
-        if (i + 1) % checkpoint_every == 0:
-            new = new.checkpoint()
-        else:
-            new = new.localCheckpoint(eager=True) if False else new.checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).limit(1).count()
+        new = new.checkpoint() if rounds % checkpoint_every == 0 else new.cache()
+        changed = (
+            new.join(labels.withColumnRenamed("label", "old"), "node")
+            .where(F.col("label") != F.col("old"))
+            .limit(1)
+            .count()
+        )
+        labels.unpersist()
         labels = new
         if changed == 0:
             break

@@ -11,7 +11,19 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kassa.operators import abc, catalog, constraints, customers, generate, orders, rankings, sales, status_feed
+from kassa.operators import (
+    abc,
+    approx,
+    baskets,
+    catalog,
+    constraints,
+    customers,
+    generate,
+    orders,
+    rankings,
+    sales,
+    status_feed,
+)
 from kassa.sources import tables as src
 
 # Fixed reporting date used by the recency and ageing reports.
@@ -116,6 +128,30 @@ def approx_distinct_customers_by_month(spark: SparkSession, location: str) -> Da
     return orders.approx_distinct_customers_by_month(_db(spark, location, "shop_orders"))
 
 
+def approx_order_total_quantiles(spark: SparkSession, location: str) -> DataFrame:
+    return approx.approx_order_total_quantiles(_db(spark, location, *_SALES))
+
+
+def approx_heavy_products(spark: SparkSession, location: str) -> DataFrame:
+    return approx.approx_heavy_products(_db(spark, location, "order_lines"), share=0.01)
+
+
+def product_pair_cooccurrence(spark: SparkSession, location: str) -> DataFrame:
+    return baskets.product_pair_cooccurrence(_db(spark, location, *_SALES), min_orders=5)
+
+
+def frequent_itemsets(spark: SparkSession, location: str) -> DataFrame:
+    return baskets.frequent_itemsets(_db(spark, location, *_SALES), min_support=0.005)
+
+
+def association_rules(spark: SparkSession, location: str) -> DataFrame:
+    return baskets.association_rules(_db(spark, location, *_SALES), min_support=0.005, min_confidence=0.1)
+
+
+def copurchase_product_groups(spark: SparkSession, location: str) -> DataFrame:
+    return baskets.copurchase_product_groups(_db(spark, location, *_SALES), min_orders=5)
+
+
 def top_customers(spark: SparkSession, location: str) -> DataFrame:
     return rankings.top_customers(_db(spark, location, "shop_customers", *_SALES))
 
