@@ -19,6 +19,7 @@ from kassa.operators import (
     constraints,
     customers,
     generate,
+    near_duplicates,
     orders,
     rankings,
     sales,
@@ -264,6 +265,11 @@ def duplicate_product_names(spark: SparkSession, location: str) -> DataFrame:
     return catalog.duplicate_product_names(_db(spark, location, "catalog_products"))
 
 
+def near_duplicate_products(spark: SparkSession, location: str) -> DataFrame:
+    products = _db(spark, location, "catalog_products").products
+    return near_duplicates.near_duplicate_products(products, threshold=0.8)
+
+
 def extract_product_cards(spark: SparkSession, location: str) -> DataFrame:
     return catalog.extract_product_cards(_db(spark, location, "catalog_pages").pages)
 
