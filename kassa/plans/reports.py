@@ -10,7 +10,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from kassa.functions.cleaning import clean_orders
 from kassa.operators import (
     abc,
     approx,
@@ -19,6 +21,7 @@ from kassa.operators import (
     constraints,
     customers,
     generate,
+    learned,
     near_duplicates,
     orders,
     rankings,
@@ -370,3 +373,39 @@ def apply_order_status_changes(spark: SparkSession, location: str) -> DataFrame:
     from kassa.plans import pipelines
 
     return pipelines.apply_order_status_changes(spark, location)
+
+
+def product_category_classifier(spark: SparkSession, location: str) -> DataFrame:
+    """Category predicted from the card title for every titled card of the listing
+    pages, by a model trained on the catalog's names and categories."""
+    db = _db(spark, location, "catalog_products", "catalog_pages")
+    return learned.predict_card_categories(db.products, catalog.extract_product_cards(db.pages))
+
+
+def customer_segments_learned(spark: SparkSession, location: str) -> DataFrame:
+    """Four k-means customer segments by spending and ordering behaviour."""
+    db = _db(spark, location, "shop_customers", *_SALES)
+    feats = learned.customer_features(clean_orders(db.orders), db.lines, db.products, as_of=REPORT_AS_OF)
+    known = db.customers.select(F.col("id").alias("customer_id")).distinct()
+    return learned.customer_segments(feats.join(known, "customer_id"), k=4, seed=0)
+
+
+def product_recommendations(spark: SparkSession, location: str) -> DataFrame:
+    """Five new products per buyer from implicit-feedback ALS on completed purchases."""
+    db = _db(spark, location, *_SALES)
+    purchases = learned.purchase_counts(clean_orders(db.orders), db.lines, db.products)
+    return learned.product_recommendations(purchases, k=5, seed=0)
+
+
+def cancellation_risk(spark: SparkSession, location: str) -> DataFrame:
+    """Chance that each order still processing (after the status feed) ends cancelled."""
+    db = _db(spark, location, *_SALES, "order_status_changes")
+    now = status_feed.apply_status_changes(db)
+    return learned.cancellation_risk(learned.order_features(now, db.lines, db.products))
+
+
+def daily_revenue_forecast(spark: SparkSession, location: str) -> DataFrame:
+    """Completed revenue forecast for the 14 days after the last order day."""
+    db = _db(spark, location, *_SALES)
+    daily = learned.daily_completed_revenue(clean_orders(db.orders), db.lines, db.products)
+    return learned.daily_revenue_forecast(daily, horizon=14)
