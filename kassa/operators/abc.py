@@ -37,9 +37,11 @@ def product_revenue(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def _with_total(rev: DataFrame, group_by: list[str]) -> DataFrame:
-    totals = rev.groupBy(*group_by).agg(F.sum("revenue").alias("_total"))
     if not group_by:
-        return rev.crossJoin(F.broadcast(totals))
+        # The grand total is one number: computed once and attached as a literal.
+        total = rev.agg(F.sum("revenue")).first()[0]
+        return rev.withColumn("_total", F.lit(total).cast("long"))
+    totals = rev.groupBy(*group_by).agg(F.sum("revenue").alias("_total"))
     return rev.join(totals, group_by)
 
 

@@ -127,7 +127,7 @@ def customer_rfm_scores(db: ShopTables, as_of=None, status: str = "completed") -
     )
     ensure_checkpoint_dir(pop.sparkSession)
     pop = pop.checkpoint()
-    n = pop.agg(F.count(F.lit(1)).alias("_n"))
+    n = pop.count()
     # Worse recency is a larger day count; worse frequency or monetary is a smaller value.
     r = strictly_worse_counts(pop, "recency_days", True).withColumnRenamed("worse", "_wr")
     f = strictly_worse_counts(pop, "frequency", False).withColumnRenamed("worse", "_wf")
@@ -136,7 +136,7 @@ def customer_rfm_scores(db: ShopTables, as_of=None, status: str = "completed") -
         pop.join(r, "recency_days")
         .join(f, "frequency")
         .join(m, "monetary")
-        .crossJoin(F.broadcast(n))
+        .withColumn("_n", F.lit(n).cast("long"))
     )
     return scored.select(
         "customer_id",

@@ -225,7 +225,9 @@ def reconcile_revenue_totals(db: ShopTables) -> DataFrame:
     whole = totals.agg(
         F.sum("order_total").alias("totals_sum"), F.count(F.lit(1)).alias("orders")
     )
-    return monthly.crossJoin(whole).select(
+    # Both sides are single-row global aggregates, paired on a constant key.
+    one = F.lit(1).alias("_one")
+    return monthly.select("*", one).join(whole.select("*", one), "_one").select(
         "monthly_sum",
         "totals_sum",
         "order_months",
