@@ -139,10 +139,49 @@ def purchase_counts(orders_clean: DataFrame, lines: DataFrame, products: DataFra
     )
 
 
+INT_MIN, INT_MAX = -(2**31), 2**31 - 1
+
+
+def _dense_ids(df: DataFrame, col: str) -> DataFrame | None:
+    """``col, _dense``: the distinct values of ``col`` numbered 0.. when some value does
+    not fit a 32-bit integer, else ``None``. Numbering uses ``zipWithIndex``, which
+    counts each partition and offsets it, so no task sees all values."""
+    lo, hi = df.agg(F.min(col), F.max(col)).first()
+    if lo is None or (lo >= INT_MIN and hi <= INT_MAX):
+        return None
+    values = df.select(col).distinct()
+    numbered = values.rdd.zipWithIndex().map(lambda r: (r[0][0], r[1]))
+    return df.sparkSession.createDataFrame(numbered, f"{col} bigint, _dense bigint").withColumn(
+        "_dense", F.col("_dense").cast("int")
+    )
+
+
 def product_recommendations(purchases: DataFrame, k: int = 5, rank: int = 16, seed: int = 0) -> DataFrame:
     """``customer_id, rank, product_id, score``: the ``k`` products with the highest
     implicit-feedback ALS score for each customer, among products the customer has not
-    bought yet. Ranks run 1..k by score, ties by product id."""
+    bought yet. Ranks run 1..k by score, ties by product id.
+
+    ALS takes 32-bit ids; when customer or product ids do not fit, they are re-numbered
+    densely for training and mapped back in the result.
+    """
+    maps = {c: _dense_ids(purchases, c) for c in ("customer_id", "product_id")}
+    dense = purchases
+    for c, m in maps.items():
+        if m is not None:
+            dense = dense.join(m, c).drop(c).withColumnRenamed("_dense", c)
+    recs = _recommend(dense.select("customer_id", "product_id", "units"), k, rank, seed)
+    for c, m in maps.items():
+        if m is not None:
+            back = m.select(F.col("_dense").alias(c), F.col(c).alias("_orig"))
+            recs = recs.join(back, c).drop(c).withColumnRenamed("_orig", c)
+    if maps["product_id"] is not None:
+        # Ties were broken by dense id; re-rank so they are broken by the real id.
+        w = Window.partitionBy("customer_id").orderBy(F.col("score").desc(), "product_id")
+        recs = recs.withColumn("rank", F.row_number().over(w))
+    return recs.select("customer_id", "rank", "product_id", "score")
+
+
+def _recommend(purchases: DataFrame, k: int, rank: int, seed: int) -> DataFrame:
     als = ALS(
         userCol="customer_id",
         itemCol="product_id",

@@ -117,3 +117,27 @@ def test_forecast_recovers_a_held_out_weekly_pattern(spark):
     for r, (day, v) in zip(got, series[126:]):
         assert r["day"] == day
         assert abs(r["forecast_revenue"] - v) < 1e-6 * v
+
+
+def test_recommendations_with_ids_beyond_32_bits(spark):
+    # Made-up purchases: ids far above 2**31 so training must re-number them.
+    big = 10**12
+    rows = [
+        (big + c, big * 3 + p, float(1 + (c + p) % 3))
+        for c in range(12)
+        for p in range(10)
+        if (c * 7 + p * 3) % 4 != 0
+    ]
+    purchases = spark.createDataFrame(rows, "customer_id bigint, product_id bigint, units double")
+    got = learned.product_recommendations(purchases, k=2).collect()
+    bought = {(c, p) for c, p, _ in rows}
+    products = {p for _, p, _ in rows}
+    per = {}
+    for r in got:
+        assert (r["customer_id"], r["product_id"]) not in bought
+        assert r["product_id"] in products
+        per.setdefault(r["customer_id"], []).append(r["rank"])
+    assert set(per) == {c for c, _, _ in rows}
+    for c, ranks in per.items():
+        fresh = len(products) - sum(1 for cc, _ in bought if cc == c)
+        assert sorted(ranks) == list(range(1, min(2, fresh) + 1))
