@@ -14,5 +14,5 @@ def store(df: DataFrame, name: str) -> DataFrame:
     lets several later steps use the rows without computing them again.
     """
     path = fresh_output_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

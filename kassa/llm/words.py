@@ -57,8 +57,9 @@ def slices(texts: list[str | None], most: int = SLICE_BYTES) -> Iterator[tuple[i
         yield first, held
 
 
-def hash_words(raw: list[bytes], lower: bool = False) -> Words:
-    """Hash every word of ``raw``; ``lower`` first lower-cases A to Z."""
+def hash_words(raw: list[bytes], lower: bool = False, head: int | None = None) -> Words:
+    """Hash every word of ``raw``, or only its first ``head`` bytes; ``lower`` first lower-cases
+    A to Z."""
     joined = b" ".join(raw) + b" "
     data = np.frombuffer(joined.lower() if lower else joined, np.uint8)
     begins = np.concatenate(([0], np.cumsum([len(r) + 1 for r in raw])[:-1])).astype(np.int64)
@@ -75,6 +76,8 @@ def hash_words(raw: list[bytes], lower: bool = False) -> Words:
         place = np.arange(high - low) - np.repeat(own, np.diff(np.append(own, high - low)))
         # Beyond the table of places, the turn a place belongs to takes part as well.
         code = _BYTE_CODES[data[low:high]] * (_PLACES[place & 0xFFF] + (place >> 12).astype(np.uint64) * np.uint64(2))
+        if head:
+            code[place >= head] = 0
         hashes[cut:upto] = np.add.reduceat(code, own)
         cut = upto
     return Words(mix(hashes), np.searchsorted(begins, starts, side="right") - 1, data, begins)
