@@ -9,9 +9,11 @@ packed in parallel; a bucket starts with the deficits that the buckets before it
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from pathlib import Path
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -38,19 +40,39 @@ class Packing:
 
 
 class WordEncoder(dict):
-    """Token ids by word, as bytes, for tokenizers that never join text across a space."""
+    """Token ids by word, as bytes, for byte-level tokenizers that ignore case and never join a
+    run of letters with anything else."""
 
-    MOST_WORDS = 400_000
+    MOST_WORDS = 600_000
     LONGEST_WORD = 60
+    MARKS = frozenset(".,;:!?")
 
     def __init__(self, specification: str):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(specification)
+        # Byte-level models write printable bytes as themselves, the others from 256 on.
+        printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+        others = (b for b in range(256) if b not in printable)
+        self.written = {b: 256 + k for k, b in enumerate(others)}
+        self.tokenize = self.tokenizer.model.tokenize
+
+    def _ids(self, word: str) -> bytes:
+        if word.isalpha() and "Σ" not in word:
+            lower = word.lower()
+            if lower != word:
+                return self[lower]
+            if is_normalized("NFC", word):
+                # Only letters: the model's own step does all that the whole tokenizer would.
+                written = word if word.isascii() else word.encode("utf-8").decode("latin-1").translate(self.written)
+                return array("I", [token.id for token in self.tokenize(written)]).tobytes()
+        elif word[-1:] in self.MARKS and word[:-1].isalpha():
+            return self[word[:-1]] + self[word[-1]]
+        return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        ids = self._ids(word)
         if len(word) <= self.LONGEST_WORD:
             if len(self) >= self.MOST_WORDS:
                 self.clear()
