@@ -43,7 +43,7 @@ class WordEncoder(dict):
     """Token ids by word, as bytes, for byte-level tokenizers that ignore case and never join a
     run of letters with anything else."""
 
-    MOST_WORDS = 600_000
+    MOST_WORDS = 450_000
     LONGEST_WORD = 60
     MARKS = frozenset(".,;:!?")
 
@@ -80,6 +80,9 @@ class WordEncoder(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
+        # Lower-casing the whole text is the same but for these characters and special tokens.
+        if not any(x in text for x in ("Σ", "İ", "<|")):
+            text = text.lower()
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
