@@ -12,6 +12,8 @@ text encodes to, which is all that a run has to satisfy.
 
 from __future__ import annotations
 
+import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -26,6 +28,8 @@ from kassa.llm.storage import store
 SPACE = "▁"
 # Characters in a chunk.
 CHUNK = 1 << 14
+# Words whose ids a worker remembers.
+MOST_WORDS = 400_000
 NEVER = -np.inf
 
 
@@ -42,8 +46,35 @@ class Pieces:
         if any(SPACE in piece.lstrip(SPACE) for piece in self.scores):
             raise ValueError("pieces must not reach over the start of a word")
         self.longest = max(map(len, self.scores))
+        self.bytes = [self._bytes(k) for k in range(p.get_piece_size())]
+        self.words: dict[str, bytes] = {}
         self.follows = lru_cache(1 << 18)(self._follows)
 
+    def _bytes(self, k: int) -> bytes:
+        piece = self.processor.id_to_piece(k)
+        if self.processor.is_byte(k):
+            return bytes([int(piece[3:5], 16)])
+        return b"" if self.processor.is_control(k) else piece.replace(SPACE, " ").encode("utf-8")
+
+    def encode(self, text: str) -> bytes:
+        """All ids of ``text`` as 32-bit integers. Pieces never cross the start of a word, so
+        where single spaces separate the words, each is looked up by itself."""
+        if not text or "  " in text or text[0] == " " or text[-1] == " " or SPACE in text:
+            return array("i", self.processor.encode(text)).tobytes()
+        words = text.split(" ")
+        found = list(map(self.words.get, words))
+        if None in found:
+            if len(self.words) >= MOST_WORDS:
+                self.words.clear()
+            new = [word for word in set(words) if word not in self.words]
+            self.words.update(zip(new, [array("i", ids).tobytes() for ids in self.processor.encode(new, num_threads=1)]))
+            found = map(self.words.__getitem__, words)
+        return b"".join(found)
+
+    def decode(self, ids: list[int]) -> str:
+        """The text of ``ids``, with the space that the encoder puts before it."""
+        return b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "replace")
+
     def merge(self, text: str) -> list[str]:
         """``text`` in pieces: the best-scored neighbours merge first, the leftmost of equals."""
         parts = list(text)
@@ -93,6 +124,10 @@ class Pieces:
         return found
 
 
+# The place before a space that follows anything else.
+WORD_START = re.compile(f"[^{SPACE}](?={SPACE})")
+
+
 def _starts_word(text: str, k: int) -> bool:
     return 0 < k < len(text) and text[k] == SPACE and text[k - 1] != SPACE
 
@@ -104,7 +139,7 @@ class Chunk:
         self.pieces, self.text, self.begin, self.end = pieces, text, begin, end
         self.entries: list = pieces.crossing(text, begin) if begin else [0]
         self.exits: list = pieces.crossing(text, end) if end < len(text) else [None]
-        words = [k for k in range(begin, end) if _starts_word(text, k)]
+        words = [m.end() for m in WORD_START.finditer(text, max(begin - 1, 0), end)]
         # Pieces never cross the start of a word, so only the ends depend on the neighbours.
         self.words = (words[0], words[-1]) if words else None
 
@@ -138,8 +173,8 @@ class Chunk:
         first, last = self.words
         head = self.pieces.ids(self.text, self.pieces.run(self.text, enter, first), begin, first)
         # The library puts the space before the first word itself.
-        middle = self.pieces.processor.encode(self.text[first + 1 : last].replace(SPACE, " ")) if first < last else []
-        return head + middle + self.pieces.ids(self.text, self.pieces.run(self.text, last, to), last, to)
+        middle = self.pieces.encode(self.text[first + 1 : last].replace(SPACE, " ")) if first < last else b""
+        return head + np.frombuffer(middle, np.int32).tolist() + self.pieces.ids(self.text, self.pieces.run(self.text, last, to), last, to)
 
 
 def combine(matrices: list[np.ndarray]) -> list[int]:
@@ -154,6 +189,12 @@ def combine(matrices: list[np.ndarray]) -> list[int]:
     return states
 
 
+def _lists(ids: list[bytes]) -> pa.ListArray:
+    """One list of 32-bit integers per item."""
+    offsets = np.cumsum([0, *map(len, ids)]) // 4
+    return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+
+
 _loaded: dict[bytes, Pieces] = {}
 
 
@@ -176,28 +217,31 @@ def encode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: s
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = load(model)
-        names = ["id", "row", "chunk", "text", "begin", "end", "ids", "matrix", "width"]
         for batch in batches:
+            rows, ids = [], []
             for place, text in enumerate(batch.column(2).to_pylist()):
-                text, own = text or "", batch.column(0).slice(place, 1)
+                text = text or ""
                 if len(text) <= CHUNK:
-                    rows = [(0, None, None, None, pieces.processor.encode(text), None, None)]
-                else:
-                    whole, rows = SPACE + text.replace(" ", SPACE), []
-                    for k, start in enumerate(range(0, len(whole), CHUNK)):
-                        low = max(0, start - pieces.longest)
-                        part = whole[low : start + CHUNK + pieces.longest]
-                        end = min(start + CHUNK, len(whole)) - low
-                        matrix = Chunk(pieces, part, start - low, end).matrix()
-                        rows.append((k, part, start - low, end, None, matrix.ravel().tolist(), matrix.shape[1]))
-                columns = list(zip(*rows))
-                types = [pa.int32(), pa.string(), pa.int32(), pa.int32(), pa.list_(pa.int32()), pa.list_(pa.float64()), pa.int32()]
-                repeat = pa.array([0] * len(rows))
-                yield pa.RecordBatch.from_arrays(
-                    [own.take(repeat), batch.column(1).slice(place, 1).take(repeat), *map(pa.array, columns, types)], names=names
-                )
-
-    chunk = "chunk int, text string, begin int, end int, ids array<int>, matrix array<double>, width int"
+                    rows.append((place, 0, None, None, None, None, None))
+                    ids.append(pieces.encode(text))
+                    continue
+                whole = SPACE + text.replace(" ", SPACE)
+                for k, start in enumerate(range(0, len(whole), CHUNK)):
+                    low = max(0, start - pieces.longest)
+                    part = whole[low : start + CHUNK + pieces.longest]
+                    end = min(start + CHUNK, len(whole)) - low
+                    matrix = Chunk(pieces, part, start - low, end).matrix()
+                    rows.append((place, k, part, start - low, end, matrix.ravel().tolist(), matrix.shape[1]))
+                    ids.append(b"")
+            place, *columns = zip(*rows) if rows else [()] * 7
+            types = [pa.int32(), pa.string(), pa.int32(), pa.int32(), pa.list_(pa.float64()), pa.int32()]
+            place = pa.array(place, pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(place), batch.column(1).take(place), *map(pa.array, columns, types), _lists(ids)],
+                names=["id", "row", "chunk", "text", "begin", "end", "matrix", "width", "ids"],
+            )
+
+    chunk = "chunk int, text string, begin int, end int, matrix array<double>, width int, ids array<int>"
     texts = docs.select(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"), F.col(text_col))
     chunks = store(texts.mapInArrow(cut, f"id {kind}, row bigint, {chunk}"), "piece-chunks")
 
@@ -241,12 +285,9 @@ def decode(encoded: DataFrame, model_file: str, id_col: str = "doc_id") -> DataF
     kind = encoded.schema[id_col].dataType.simpleString()
 
     def text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        processor = load(model).processor
-        # A leading piece keeps the library from dropping a space at the start of a chunk.
-        mark = processor.piece_to_id("a")
+        decoded = load(model).decode
         for batch in batches:
-            ids = batch.column(3).to_pylist()
-            texts = [t[1:] for t in processor.decode([[mark, *i] for i in ids])] if ids else []
+            texts = [decoded(ids.values.to_numpy().tolist()) for ids in batch.column(3)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(texts, pa.string())], names=["id", "row", "chunk", "text"])
 
     parts = encoded.select(F.col(id_col).alias("id"), "row", "chunk", "ids").mapInArrow(
