@@ -29,41 +29,47 @@ VOID_ELEMENTS = frozenset(
 )
 
 
+class _Part:
+    """The text of one element, collected until the element ends."""
+
+    def __init__(self, depth: int) -> None:
+        self.depth: int | None = depth
+        self.text: list[str] = []
+
+
+class _Card:
+    def __init__(self, depth: int) -> None:
+        self.depth = depth
+        self.title: _Part | None = None
+        self.price: _Part | None = None
+
+    def row(self) -> list[str | None]:
+        return [None if part is None else "".join(part.text) for part in (self.title, self.price)]
+
+
 class _CardReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.cards: list[list[str | None]] = []
+        self.cards: list[_Card] = []
+        # Cards may lie in cards; each takes its own first title and price.
+        self._open: list[_Card] = []
         self._stack: list[str] = []
-        self._card_depth: int | None = None
-        self._title_depth: int | None = None
-        self._price_depth: int | None = None
-        self._title: list[str] | None = None
-        self._price: list[str] | None = None
 
     def handle_starttag(self, tag, attrs):
         if tag in VOID_ELEMENTS:
             return
         self._stack.append(tag)
         depth = len(self._stack)
-        cls = dict(attrs).get("class")
-        if self._card_depth is None:
-            if tag == "div" and cls == CARD_CLASS:
-                self._card_depth = depth
-                self._title = None
-                self._price = None
-            return
-        if tag == "a" and cls == TITLE_CLASS and self._title is None and self._title_depth is None:
-            self._title_depth = depth
-            self._title = []
-        if (
-            tag == "div"
-            and cls is not None
-            and PRICE_CLASS in cls.split()
-            and self._price is None
-            and self._price_depth is None
-        ):
-            self._price_depth = depth
-            self._price = []
+        cls = dict(attrs).get("class") or ""
+        for card in self._open:
+            if tag == "a" and cls == TITLE_CLASS and card.title is None:
+                card.title = _Part(depth)
+            if tag == "div" and PRICE_CLASS in cls.split() and card.price is None:
+                card.price = _Part(depth)
+        if tag == "div" and cls == CARD_CLASS:
+            card = _Card(depth)
+            self.cards.append(card)
+            self._open.append(card)
 
     def handle_startendtag(self, tag, attrs):
         return
@@ -79,35 +85,23 @@ class _CardReader(HTMLParser):
             if top == tag:
                 break
 
+    def _parts(self) -> list[_Part]:
+        return [part for card in self._open for part in (card.title, card.price) if part is not None]
+
     def _close(self, depth: int) -> None:
-        if self._title_depth == depth:
-            self._title_depth = None
-        if self._price_depth == depth:
-            self._price_depth = None
-        if self._card_depth == depth:
-            self.cards.append(
-                [
-                    None if self._title is None else "".join(self._title),
-                    None if self._price is None else "".join(self._price),
-                ]
-            )
-            self._card_depth = None
-            self._title_depth = None
-            self._price_depth = None
+        for part in self._parts():
+            if part.depth == depth:
+                part.depth = None
+        self._open = [card for card in self._open if card.depth != depth]
 
     def handle_data(self, data):
-        if self._title_depth is not None and self._title is not None:
-            self._title.append(data)
-        if self._price_depth is not None and self._price is not None:
-            self._price.append(data)
+        for part in self._parts():
+            if part.depth is not None:
+                part.text.append(data)
 
     def finish(self) -> list[list[str | None]]:
         self.close()
-        while self._stack:
-            depth = len(self._stack)
-            self._stack.pop()
-            self._close(depth)
-        return self.cards
+        return [card.row() for card in self.cards]
 
 
 def find_cards(html: str) -> list[list[str | None]]:

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kassa.functions.cleaning import clean_customers, clean_orders
-from kassa.functions.joins import broadcast_if_small
 from kassa.operators.sales import order_totals_from, sales_lines_from
 from kassa.sources.tables import ShopTables
 
@@ -52,9 +51,10 @@ def _per_product(db: ShopTables, status: str) -> DataFrame:
     )
 
 
-def _with_names(df: DataFrame, products: DataFrame) -> DataFrame:
-    names = broadcast_if_small(products.select(F.col("id").alias("product_id"), "name"))
-    return df.join(names, "product_id")
+def _with_names(ranked: DataFrame, products: DataFrame) -> DataFrame:
+    """Names for the few ranked rows: those go to the catalog, not the catalog to them."""
+    names = products.select(F.col("id").alias("product_id"), "name")
+    return names.join(F.broadcast(ranked), "product_id")
 
 
 def top_products_by_revenue(db: ShopTables, k: int = 10, status: str = "completed") -> DataFrame:

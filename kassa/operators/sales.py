@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from kassa.functions.arith import round_div
 from kassa.functions.cleaning import clean_orders
 from kassa.functions.dates import month_label, month_start
-from kassa.functions.joins import broadcast_if_small
 from kassa.sources.tables import ShopTables
 
 SALES_LINE_COLUMNS = [
@@ -33,12 +32,10 @@ SALES_LINE_COLUMNS = [
 def priced_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Order lines of known catalog products with ``price`` and ``amount``.
 
-    Lines with a null or unknown product drop out. The catalog is broadcast when its size
-    check passes, so the hot products never meet in one shuffle partition.
+    Lines with a null or unknown product drop out. Both sides are plain tables, so Spark
+    broadcasts a small catalog and splits the lines of a hot product otherwise.
     """
-    prices = broadcast_if_small(
-        products.select(F.col("id").alias("product_id"), "price", "category")
-    )
+    prices = products.select(F.col("id").alias("product_id"), "price", "category")
     return lines.join(prices, "product_id").withColumn(
         "amount", F.col("quantity") * F.col("price")
     )

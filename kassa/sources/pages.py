@@ -16,6 +16,12 @@ def _plain_path(c: Column) -> Column:
     return F.regexp_replace(c, r"^file:(//)?", "")
 
 
+def _file_path() -> Column:
+    """The plain path of the file being read, which Spark reports percent-encoded."""
+    encoded = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
+    return _plain_path(F.url_decode(encoded))
+
+
 def read_catalog_pages(spark: SparkSession, manifest: DataFrame, folder: str) -> DataFrame:
     """Pages of ``manifest`` (``path, page_no, category, separator``) found in ``folder``.
 
@@ -23,7 +29,7 @@ def read_catalog_pages(spark: SparkSession, manifest: DataFrame, folder: str) ->
     not exist give no row; files not in the manifest are ignored.
     """
     files = spark.read.text(folder, wholetext=True).select(
-        _plain_path(F.col("_metadata.file_path")).alias("_path"), F.col("value").alias("html")
+        _file_path().alias("_path"), F.col("value").alias("html")
     )
     m = manifest.select(
         _plain_path(F.col("path")).alias("_path"),

@@ -29,7 +29,6 @@ from kassa.operators.sales import order_totals_from, sales_lines_from
 # Latest arrival delay, after its event, that a re-delivered or late message may have and
 # still be matched with earlier copies; copies further apart cannot be told apart by the
 # bounded de-duplication state.
-DEFAULT_LATE_BOUND = "30 days"
 
 
 def read_feed_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -141,21 +140,19 @@ def start_daily_status_counts(
     spark: SparkSession,
     feed_folder: str,
     output: str,
-    late_bound: str = DEFAULT_LATE_BOUND,
     files_per_batch: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
 ):
     """Count distinct status changes per UTC event day and status, as the feed streams.
 
-    Re-delivered messages are dropped by a de-duplication state on ``change_id``, kept for
-    ``late_bound`` of event time behind the latest change seen. Late messages update the
-    count of their own day. Each micro-batch writes the updated (day, status) counts.
+    Re-delivered messages are dropped by a de-duplication state on ``change_id``. It is never
+    trimmed: files may be read in any order, and no change is too late to count on its own
+    day. Each micro-batch writes the updated (day, status) counts.
     """
     feed = read_feed_stream(spark, feed_folder, files_per_batch)
     counts = (
-        feed.withWatermark("changed_at", late_bound)
-        .dropDuplicates(["change_id", "changed_at"])
+        feed.dropDuplicates(["change_id"])
         .select(utc_day(F.col("changed_at")).alias("day"), normalize_status(F.col("status")).alias("status"))
         .groupBy("day", "status")
         .agg(F.count(F.lit(1)).alias("change_count"))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from kassa.functions.html_cards import find_cards
 from kassa.operators import catalog
+from kassa.sources.pages import read_catalog_pages
 
 # Invented listing markup shaped like the shop's saved pages.
 PAGE_MONITORS = """<html><body>
@@ -123,3 +126,24 @@ def test_catalog_ids_dense_across_pages(spark, sf001):
     assert ids == list(range(len(ids)))
     cards = catalog.extract_product_cards(pages).count()
     assert len(ids) + skipped.count() == cards
+
+
+def test_card_in_a_card_counts_as_well():
+    card = '<div class="catalog-product ui-button-widget">{}</div>'
+    title = '<a class="catalog-product__name ui-link ui-link_black">{}</a>'
+    price = '<div class="product-buy__price">{}</div>'
+    inner = card.format(title.format("inner") + price.format("2"))
+    page = card.format(title.format("outer") + inner + price.format("1"))
+    assert find_cards(page) == [["outer", "2"], ["inner", "2"]]
+
+
+def test_pages_are_found_by_any_file_name(spark, scratch):
+    names = ["plain.html", "with space.html", "каталог.html", "a+b%20c.html"]
+    for name in names:
+        (Path(scratch) / name).write_text(f"<p>{name}</p>", encoding="utf-8")
+    manifest = spark.createDataFrame(
+        [(f"{scratch}/{name}", k, "Мониторы", " [") for k, name in enumerate(names + ["missing.html"])],
+        "path string, page_no bigint, category string, separator string",
+    )
+    pages = read_catalog_pages(spark, manifest, scratch).orderBy("page_no").collect()
+    assert [page.html for page in pages] == [f"<p>{name}</p>" for name in names]
