@@ -18,6 +18,7 @@ from kassa.llm.packing import pack
 from kassa.llm.quality_rules import judge_quality
 from kassa.llm.secrets import PATTERNS, find_secrets, learn_formats, spans_text
 from kassa.llm.sentencepiece_scan import decode, encode
+from kassa.llm.storage import store
 from kassa.llm.toxicity import learn_toxicity, score_toxicity
 from kassa.llm.url_filter import BLOCKLIST, Rule, host_rule, judge_urls
 
@@ -72,7 +73,7 @@ def sentencepiece_round_trip(spark: SparkSession, location: str) -> DataFrame:
     and equality of the text decoded from them."""
     docs = table(spark, location, "documents").select("doc_id", "text")
     model = vocabulary("piece_bpe_32k.model")
-    encoded = encode(docs, model)
+    encoded = store(encode(docs, model), "encoded-documents")
     sizes = encoded.groupBy("doc_id").agg(
         F.sum(F.size("ids")).cast("long").alias("n_tokens"),
         F.count(F.lit(1)).alias("n_chunks"),

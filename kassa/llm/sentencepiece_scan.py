@@ -29,7 +29,7 @@ SPACE = "▁"
 # Characters in a chunk.
 CHUNK = 1 << 14
 # Words whose ids a worker remembers.
-MOST_WORDS = 400_000
+MOST_WORDS = 150_000
 NEVER = -np.inf
 
 
