@@ -209,41 +209,41 @@ def encode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: s
     """The ids of every text in ``docs``, as rows of its id, ``row``, ``chunk`` (from 0) and
     ``ids``: the same ids, one chunk after another, as the library gives for the whole text.
 
-    ``row`` tells apart rows that repeat an id. Null and empty texts have one chunk without
+    ``row`` tells apart rows that repeat an id; it is odd for texts of several chunks. Null and empty texts have one chunk without
     ids. An empty table gives an empty result.
     """
     model = Path(model_file).read_bytes()
     kind = docs.schema[id_col].dataType.simpleString()
 
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = load(model)
+        for batch in batches:
+            ids = _lists([pieces.encode(text or "") for text in batch.column(2).to_pylist()])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), ids], names=["id", "row", "ids"])
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = load(model)
         for batch in batches:
-            rows, ids = [], []
             for place, text in enumerate(batch.column(2).to_pylist()):
-                text = text or ""
-                if len(text) <= CHUNK:
-                    rows.append((place, 0, None, None, None, None, None))
-                    ids.append(pieces.encode(text))
-                    continue
-                whole = SPACE + text.replace(" ", SPACE)
-                for k, start in enumerate(range(0, len(whole), CHUNK)):
+                text, rows = SPACE + text.replace(" ", SPACE), []
+                for k, start in enumerate(range(0, len(text), CHUNK)):
                     low = max(0, start - pieces.longest)
-                    part = whole[low : start + CHUNK + pieces.longest]
-                    end = min(start + CHUNK, len(whole)) - low
+                    part = text[low : start + CHUNK + pieces.longest]
+                    end = min(start + CHUNK, len(text)) - low
                     matrix = Chunk(pieces, part, start - low, end).matrix()
-                    rows.append((place, k, part, start - low, end, matrix.ravel().tolist(), matrix.shape[1]))
-                    ids.append(b"")
-            place, *columns = zip(*rows) if rows else [()] * 7
-            types = [pa.int32(), pa.string(), pa.int32(), pa.int32(), pa.list_(pa.float64()), pa.int32()]
-            place = pa.array(place, pa.int32())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(place), batch.column(1).take(place), *map(pa.array, columns, types), _lists(ids)],
-                names=["id", "row", "chunk", "text", "begin", "end", "matrix", "width", "ids"],
-            )
-
-    chunk = "chunk int, text string, begin int, end int, matrix array<double>, width int, ids array<int>"
-    texts = docs.select(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"), F.col(text_col))
-    chunks = store(texts.mapInArrow(cut, f"id {kind}, row bigint, {chunk}"), "piece-chunks")
+                    rows.append((k, part, start - low, end, matrix.ravel().tolist(), matrix.shape[1]))
+                types = [pa.int32(), pa.string(), pa.int32(), pa.int32(), pa.list_(pa.float64()), pa.int32()]
+                own = pa.array([place] * len(rows), pa.int32())
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(own), batch.column(1).take(own), *map(pa.array, zip(*rows), types)],
+                    names=["id", "row", "chunk", "text", "begin", "end", "matrix", "width"],
+                )
+
+    text = F.col(text_col)
+    is_giant = F.coalesce(F.length(text) > CHUNK, F.lit(False))
+    numbered = docs.select(F.col(id_col).alias("id"), (2 * F.monotonically_increasing_id() + is_giant.cast("int")).alias("row"), text.alias("text"))
+    chunk = "chunk int, text string, begin int, end int, matrix array<double>, width int"
+    giant = store(numbered.where("row % 2 = 1").mapInArrow(cut, f"id {kind}, row bigint, {chunk}"), "piece-chunks")
 
     def boundaries(table: pa.Table) -> pa.Table:
         table = table.sort_by("chunk")
@@ -253,7 +253,6 @@ def encode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: s
             "leave", pa.array(states[1:], pa.int32())
         )
 
-    giant = chunks.where(F.col("text").isNotNull())
     states = store(
         giant.select("row", "chunk", "matrix", "width").groupBy("row").applyInArrow(boundaries, "row bigint, chunk int, enter int, leave int"),
         "piece-states",
@@ -275,8 +274,9 @@ def encode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: s
         .select("id", "row", "chunk", "text", "begin", "end", "enter", "leave")
         .mapInArrow(traced, f"id {kind}, row bigint, chunk int, ids array<int>")
     )
-    whole = chunks.where(F.col("text").isNull()).select("id", "row", "chunk", "ids")
-    return whole.unionByName(backtraced).withColumnRenamed("id", id_col)
+    short = numbered.where("row % 2 = 0").mapInArrow(whole, f"id {kind}, row bigint, ids array<int>")
+    short = short.select("id", "row", F.lit(0).alias("chunk"), "ids")
+    return short.unionByName(backtraced).withColumnRenamed("id", id_col)
 
 
 def decode(encoded: DataFrame, model_file: str, id_col: str = "doc_id") -> DataFrame:
@@ -290,12 +290,13 @@ def decode(encoded: DataFrame, model_file: str, id_col: str = "doc_id") -> DataF
             texts = [decoded(ids.values.to_numpy().tolist()) for ids in batch.column(3)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(texts, pa.string())], names=["id", "row", "chunk", "text"])
 
-    parts = encoded.select(F.col(id_col).alias("id"), "row", "chunk", "ids").mapInArrow(
-        text, f"id {kind}, row bigint, chunk int, text string"
-    )
-    whole = parts.groupBy("row").agg(
-        F.first("id").alias(id_col), F.array_sort(F.collect_list(F.struct("chunk", "text"))).alias("parts")
+    def decoded_parts(rows: DataFrame) -> DataFrame:
+        rows = rows.select(F.col(id_col).alias("id"), "row", "chunk", "ids")
+        return rows.mapInArrow(text, f"id {kind}, row bigint, chunk int, text string")
+
+    giant = decoded_parts(encoded.where("row % 2 = 1")).groupBy("id", "row").agg(
+        F.concat_ws("", F.array_sort(F.collect_list(F.struct("chunk", "text")))["text"]).alias("text")
     )
-    joined = F.concat_ws("", F.col("parts.text"))
+    whole = decoded_parts(encoded.where("row % 2 = 0")).select("id", "row", "text").unionByName(giant)
     # The encoder puts one space before every text.
-    return whole.select(id_col, "row", F.substring(joined, F.lit(2), F.length(joined)).alias("text"))
+    return whole.select(F.col("id").alias(id_col), "row", F.substring("text", F.lit(2), F.length("text")).alias("text"))
