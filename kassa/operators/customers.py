@@ -330,3 +330,33 @@ def revenue_by_city(db: ShopTables, status: str = "completed") -> DataFrame:
         )
         .orderBy(F.col("revenue").desc_nulls_first(), F.col("city").asc_nulls_first())
     )
+
+
+def customer_first_purchase_category(db: ShopTables, status: str = "completed") -> DataFrame:
+    """The main category of each customer's first purchase, and what they bought later.
+
+    The main category has the largest amount in that order. Lines are reduced to one row per
+    customer and category before a customer's rows meet, so a very heavy buyer costs no more
+    than the number of categories.
+    """
+    lines = sales_lines_from(clean_orders(db.orders), db.lines, db.products, status).where(F.col("customer_id").isNotNull())
+    amounts = lines.groupBy("customer_id", "order_date", "order_id", "category").agg(
+        F.sum(F.coalesce("amount", F.lit(0))).alias("amount")
+    )
+    # The smallest of these is the first order's category with the largest amount.
+    first = F.struct("order_date", "order_id", (-F.col("amount")).alias("less"), "category")
+    by_category = amounts.groupBy("customer_id", "category").agg(
+        F.min(first).alias("first"), F.max(F.struct("order_date", "order_id")).alias("last")
+    )
+    orders = amounts.select("customer_id", "order_id").distinct().groupBy("customer_id").agg(F.count(F.lit(1)).alias("orders"))
+    bought = by_category.groupBy("customer_id").agg(
+        F.min("first").alias("first"), F.collect_list(F.struct("category", "last")).alias("bought")
+    )
+    later = F.filter("bought", lambda b: b["last"]["order_id"] != F.col("first.order_id"))
+    return bought.join(orders, "customer_id").select(
+        "customer_id",
+        F.col("first.order_date").alias("first_order_date"),
+        F.col("first.category").alias("first_category"),
+        (F.col("orders") - 1).alias("later_orders"),
+        F.array_sort(F.transform(later, lambda b: b["category"])).alias("later_categories"),
+    )

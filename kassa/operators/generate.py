@@ -63,15 +63,20 @@ def pick(words: list[str], seed, tag: str, *keys: Column) -> Column:
 
 
 def generate_customers(spark: SparkSession, n: int = 100, *, seed=0, as_of=None) -> DataFrame:
-    """Customers ``0..n-1`` with a name, a town and a registration day within the 730
-    days up to ``as_of``."""
+    """Invented customers ``0..n-1``."""
+    return customers_with_ids(spark.range(n), seed=seed, as_of=as_of)
+
+
+def customers_with_ids(ids: DataFrame, *, seed=0, as_of=None) -> DataFrame:
+    """An invented customer for each ``id``: a name, a town and a registration day within the
+    730 days up to ``as_of``, all drawn from the seed and the id alone."""
     i = F.col("id")
     with_patronymic = uniform_int(seed, "has_patronymic", 0, 1, i) == 1
     name = F.when(
         with_patronymic,
         F.concat_ws(" ", pick(FIRST_NAMES, seed, "first", i), pick(PATRONYMICS, seed, "patronymic", i), pick(SURNAMES, seed, "surname", i)),
     ).otherwise(F.concat_ws(" ", pick(FIRST_NAMES, seed, "first", i), pick(SURNAMES, seed, "surname", i)))
-    return spark.range(n).select(
+    return ids.select(
         i.cast("long").alias("id"),
         name.alias("name"),
         pick(CITIES, seed, "city", i).alias("city"),

@@ -234,3 +234,36 @@ def reconcile_revenue_totals(db: ShopTables) -> DataFrame:
             & (F.col("order_months") >= F.col("orders"))
         ).alias("consistent"),
     )
+
+
+def revenue_by_weekday(db: ShopTables, status: str = "completed") -> DataFrame:
+    """Revenue and orders per day of the week, 1 for Monday to 7 for Sunday."""
+    weekday = (F.weekday("order_date") + 1).alias("weekday")
+    return (
+        _completed_totals(db, status)
+        .groupBy(weekday)
+        .agg(F.sum("order_total").alias("revenue"), F.count(F.lit(1)).alias("order_count"))
+        .orderBy("weekday")
+    )
+
+
+def product_price_bands(db: ShopTables, band_width: int = 5000, status: str = "completed") -> DataFrame:
+    """Catalog products, units and revenue per price band; a band starts at ``band_from``.
+
+    Units are summed per product before the catalog is joined. Products without a price are
+    left out; bands whose products never sold have zeros.
+    """
+    orders = clean_orders(db.orders).where(F.col("status") == status).select(F.col("id").alias("order_id"))
+    sold = db.lines.join(orders, "order_id").groupBy("product_id").agg(F.sum("quantity").alias("quantity"))
+    products = db.products.where(F.col("price").isNotNull()).select(F.col("id").alias("product_id"), "price")
+    band = (F.col("price") - F.pmod("price", F.lit(band_width))).cast("long").alias("band_from")
+    return (
+        products.join(sold, "product_id", "left")
+        .groupBy(band)
+        .agg(
+            F.count(F.lit(1)).alias("product_count"),
+            F.coalesce(F.sum("quantity"), F.lit(0)).alias("quantity"),
+            F.coalesce(F.sum(F.col("quantity") * F.col("price")), F.lit(0)).alias("revenue"),
+        )
+        .orderBy("band_from")
+    )

@@ -216,3 +216,26 @@ def late_status_changes(db: ShopTables, max_delay_seconds: int = 86_400) -> Data
         )
         .orderBy("change_id")
     )
+
+
+def order_status_sla(db: ShopTables, max_hours: int = 168) -> DataFrame:
+    """Share of orders that reach a final status within ``max_hours`` of their first
+    processing change, per UTC month of that change."""
+    changes = normalized_changes(db.changes).select("order_id", "status", "changed_at")
+    started = changes.where(F.col("status") == "processing").groupBy("order_id").agg(F.min("changed_at").alias("started_at"))
+    limit = F.col("started_at") + F.make_dt_interval(F.lit(0), F.lit(max_hours))
+    in_time = (
+        changes.where(F.col("status").isin(*FINAL_STATUSES))
+        .join(started, "order_id")
+        .where(F.col("changed_at").between(F.col("started_at"), limit))
+        .select("order_id", F.lit(1).alias("in_time"))
+        .distinct()
+    )
+    month = F.date_format(F.to_utc_timestamp("started_at", F.current_timezone()), "yyyy-MM").alias("month")
+    return (
+        started.join(in_time, "order_id", "left")
+        .groupBy(month)
+        .agg(F.count(F.lit(1)).alias("order_count"), F.count("in_time").alias("within_limit"))
+        .withColumn("share", F.col("within_limit") / F.col("order_count"))
+        .orderBy("month")
+    )

@@ -144,8 +144,10 @@ def apply_order_status_changes(
     merge can be re-applied) or the stored ``shop_orders``. Each order takes the status of
     its latest change; orders without changes keep theirs. Re-delivered ``change_id``s
     count once; changes naming unknown orders go to ``<output>/quarantine``. The result
-    is written to ``<output>/orders`` with overwrite, so a rerun with the same feed gives
-    the same table. Returns the written table.
+    replaces ``<output>/orders``, which may be the table at ``orders_path``: both results are
+    complete in the shared folder before anything is replaced, and stay there, so an
+    interrupted replacement loses nothing. A rerun with the same feed gives the same table.
+    Returns the written table.
     """
     output = output or fresh_output_dir(spark, "status-merge")
     if orders_path:
@@ -156,9 +158,14 @@ def apply_order_status_changes(
     orders = clean_orders(base)
     merged = status_feed.current_orders(orders, changes)
     unknown = status_feed.unknown_order_changes(orders, changes).dropDuplicates(["change_id"])
+    version = fresh_output_dir(spark, "status-merge-version")
+    results = {"orders": merged, "quarantine": unknown}
+    for name, rows in results.items():
+        rows.write.parquet(os.path.join(version, name))
+    for name, rows in results.items():
+        complete = spark.read.schema(rows.schema).parquet(os.path.join(version, name))
+        complete.write.mode("overwrite").parquet(os.path.join(output, name))
     target = os.path.join(output, "orders")
-    merged.write.mode("overwrite").parquet(target)
-    unknown.write.mode("overwrite").parquet(os.path.join(output, "quarantine"))
     return spark.read.schema(schemas.ORDERS).parquet(target)
 
 

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kassa import schemas
 from kassa.functions.cleaning import clean_orders
 from kassa.operators import (
     abc,
@@ -24,6 +25,7 @@ from kassa.operators import (
     learned,
     near_duplicates,
     orders,
+    prices,
     rankings,
     sales,
     status_feed,
@@ -409,3 +411,43 @@ def daily_revenue_forecast(spark: SparkSession, location: str) -> DataFrame:
     db = _db(spark, location, *_SALES)
     daily = learned.daily_completed_revenue(clean_orders(db.orders), db.lines, db.products)
     return learned.daily_revenue_forecast(daily, horizon=14)
+
+
+def revenue_by_weekday(spark: SparkSession, location: str) -> DataFrame:
+    return sales.revenue_by_weekday(_db(spark, location, *_SALES))
+
+
+def product_price_bands(spark: SparkSession, location: str) -> DataFrame:
+    return sales.product_price_bands(_db(spark, location, *_SALES))
+
+
+def customer_first_purchase_category(spark: SparkSession, location: str) -> DataFrame:
+    return customers.customer_first_purchase_category(_db(spark, location, *_SALES))
+
+
+def order_status_sla(spark: SparkSession, location: str) -> DataFrame:
+    return status_feed.order_status_sla(_db(spark, location, "order_status_changes"))
+
+
+def _price_journal(spark: SparkSession, location: str) -> DataFrame:
+    return src.read_table(spark, src.table_path(location, "price_changes"), schemas.PRICE_CHANGES)
+
+
+def product_price_history(spark: SparkSession, location: str) -> DataFrame:
+    return prices.product_price_history(_price_journal(spark, location))
+
+
+def revenue_at_sale_price_by_month(spark: SparkSession, location: str) -> DataFrame:
+    return prices.revenue_at_sale_price_by_month(_db(spark, location, *_SALES), _price_journal(spark, location))
+
+
+def generate_customers(spark: SparkSession, location: str) -> DataFrame:
+    """An invented customer for every buyer on the stored orders (seed 0)."""
+    buyers = _db(spark, location, "shop_orders").orders.select(F.col("customer_id").alias("id"))
+    return generate.customers_with_ids(buyers.where("id IS NOT NULL").distinct(), seed=0, as_of=REPORT_AS_OF)
+
+
+def replace_tables(spark: SparkSession, location: str) -> DataFrame:
+    """Copies of the four shop tables in a new shared folder, with their row counts."""
+    db = _db(spark, location, "shop_customers", *_SALES)
+    return src.replace_tables(db.named(), fresh_output_dir(spark, "tables"))

@@ -67,6 +67,15 @@ PAGES = StructType(
     ]
 )
 
+PRICE_CHANGES = StructType(
+    [
+        StructField("entry_id", LongType()),
+        StructField("product_id", LongType()),
+        StructField("price", LongType()),
+        StructField("valid_from", DateType()),
+    ]
+)
+
 # Stored table name -> declared schema.
 SHOP_TABLES = {
     "shop_customers": CUSTOMERS,

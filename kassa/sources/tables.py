@@ -28,10 +28,11 @@ def table_path(location: str, name: str) -> str:
 def read_table(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a Parquet table with a declared schema, failing on a type disagreement.
 
-    Only the footers are inspected for the check; the returned DataFrame is lazy and keeps
-    column pruning and filter pushdown.
+    The footers of all files are compared, on executors; files that disagree with each other
+    fail with Spark's own error. The returned DataFrame is lazy and keeps column pruning and
+    filter pushdown.
     """
-    stored = spark.read.parquet(path).schema
+    stored = spark.read.option("mergeSchema", "true").parquet(path).schema
     stored_types = {f.name: f.dataType for f in stored.fields}
     for field in schema.fields:
         if field.name not in stored_types:
@@ -143,10 +144,16 @@ def table_null_profile(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def replace_tables(tables: dict[str, DataFrame], location: str) -> None:
-    """Write each table as Parquet under ``location``, replacing any earlier copy."""
+def replace_tables(tables: dict[str, DataFrame], location: str) -> DataFrame:
+    """Write each table as Parquet under ``location``, replacing any earlier copy.
+
+    Returns ``table_name, row_count`` of the new copies. Other tables there stay untouched.
+    """
+    copies = {}
     for name, df in tables.items():
         df.write.mode("overwrite").parquet(table_path(location, name))
+        copies[name] = df.sparkSession.read.schema(df.schema).parquet(table_path(location, name))
+    return table_inventory(copies)
 
 
 def run_sql(spark: SparkSession, tables: dict[str, DataFrame], text: str, args: dict | None = None) -> DataFrame:

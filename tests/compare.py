@@ -16,6 +16,7 @@ TABLES = (
     "order_lines",
     "order_status_changes",
     "catalog_pages",
+    "price_changes",
 )
 
 
