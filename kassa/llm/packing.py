@@ -67,7 +67,8 @@ class WordEncoder(dict):
                 # Only letters: the model's own step does all that the whole tokenizer would.
                 written = word if word.isascii() else word.encode("utf-8").decode("latin-1").translate(self.written)
                 return array("I", [token.id for token in self.tokenize(written)]).tobytes()
-        elif word[-1:] in self.MARKS and word[:-1].isalpha():
+        elif word[-1:] in self.MARKS and word[:-1].isalpha() and "İ" not in word and is_normalized("NFC", word):
+            # Letters that turn into a letter and an accent would join the accent to the mark.
             return self[word[:-1]] + self[word[-1]]
         return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 

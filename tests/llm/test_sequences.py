@@ -11,7 +11,7 @@ import pytest
 from kassa.llm import sentencepiece_scan
 from kassa.llm.chat import format_chats, read_turns
 from kassa.llm.language import identify_language, learn_languages
-from kassa.llm.packing import Packing, pack
+from kassa.llm.packing import Packing, WordEncoder, pack
 from kassa.llm.sentencepiece_scan import decode, encode
 from kassa.llm.url_filter import BLOCKLIST, host_rule, judge_urls
 
@@ -53,6 +53,16 @@ def test_small_chunks_give_the_same_ids(size):
         assert ids == pieces.processor.encode(text)
 
 
+@pytest.mark.parametrize("text", ["İ;", "ẞİ, x", "\u0958.", "\ufb2a!", "Σσς?", "A.b, C!", "a <|endoftext|>; İ"])
+def test_word_by_word_ids_are_the_tokenizers(text):
+    from tokenizers import Tokenizer
+
+    path = file("word_bpe_49k.json")
+    with open(path, encoding="utf-8") as specification:
+        ids = np.frombuffer(WordEncoder(specification.read()).encode(text), "<u4")
+    assert ids.tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+
+
 def test_packing_places_every_id_once(spark):
     from tokenizers import Tokenizer
 
