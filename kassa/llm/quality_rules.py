@@ -3,7 +3,9 @@
 Every whole text is measured once. The shares that mark junk (symbols, repeated lines,
 repeated phrases, odd word lengths) are summarised per language and source as mergeable
 quantile sketches; a document is rejected when one of its shares lies far outside the bulk
-of its own group. Groups too small to tell use their language's merged sketches.
+of its own group. Junk lies above the clean texts, so the bulk is read from the median and
+below, which junk hardly moves while it is the smaller part. A source that is mostly junk is
+held near its language's cutoffs, and groups too small to tell use those.
 """
 
 from __future__ import annotations
@@ -37,14 +39,15 @@ SHARES = {
 class QualityLimits:
     """Fixed base rules, and how the adaptive cutoffs are drawn.
 
-    A cutoff lies ``spreads`` interquartile ranges beyond the upper quartile, and never
-    nearer than the share's own least distance. Groups with fewer than ``least_group``
+    A cutoff lies above the median by ``spreads`` times the distance from the lowest tenth to
+    the median, and never by less than the share's own least distance. A source's cutoff is at
+    most that least distance above its language's. Groups with fewer than ``least_group``
     measured documents use their language's cutoffs.
     """
 
     least_words: int = 50
     most_repeat_percent: int = 50
-    spreads: float = 4.0
+    spreads: float = 6.0
     least_group: int = 100
     sketch_size: int = 400
 
@@ -100,8 +103,8 @@ def _cutoffs(sketches: DataFrame, limits: QualityLimits, suffix: str) -> DataFra
     """The highest accepted value of each share, from one quantile sketch per group."""
     out = []
     for name, (_, least) in SHARES.items():
-        low, high = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.25, 0.75))
-        out.append((high + F.greatest(F.lit(limits.spreads) * (high - low), F.lit(least))).alias(f"{name}{suffix}"))
+        low, middle = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.1, 0.5))
+        out.append((middle + F.greatest(F.lit(limits.spreads) * (middle - low), F.lit(least))).alias(f"{name}{suffix}"))
     return sketches.select("_lang", "_source", "_documents", *out)
 
 
@@ -143,14 +146,11 @@ def judge_quality(docs: DataFrame, limits: QualityLimits = QualityLimits()) -> D
     own = _cutoffs(by_source, limits, "_own")
     common = _cutoffs(by_lang, limits, "_lang_wide").drop("_source", "_documents")
     enough = F.col("_documents") >= limits.least_group
-    cutoffs = store(
-        own.join(common, "_lang").select(
-            "_lang",
-            "_source",
-            *[F.when(enough, F.col(f"{n}_own")).otherwise(F.col(f"{n}_lang_wide")).alias(f"most_{n}") for n in SHARES],
-        ),
-        "quality-cutoffs",
-    )
+    most = []
+    for name, (_, least) in SHARES.items():
+        wide = F.col(f"{name}_lang_wide")
+        most.append(F.when(enough, F.least(f"{name}_own", wide + least)).otherwise(wide).alias(f"most_{name}"))
+    cutoffs = store(own.join(common, "_lang").select("_lang", "_source", *most), "quality-cutoffs")
     beyond = F.lit(False)
     for name, (share, _) in SHARES.items():
         beyond = beyond | F.coalesce(F.expr(share) > F.col(f"most_{name}"), F.lit(False))

@@ -90,6 +90,28 @@ def test_quality_measures_match_a_plain_count(spark):
         assert not (row.base_failed and row.kept)
 
 
+def quality_text(draw, symbols=0):
+    """60 different words made up for the test, ``symbols`` of them marks of eight symbols."""
+    words = ["".join(draw.choices("abcdefghijklmnop", k=8)) for _ in range(60 - symbols)]
+    words += ["".join(draw.choices("#*$%&|<>", k=8)) for _ in range(symbols)]
+    draw.shuffle(words)
+    return " ".join(words)
+
+
+def test_a_large_share_of_junk_does_not_raise_the_cutoffs(spark):
+    draw = random.Random(4)
+    # Source: clean texts, junk texts, symbol words in its clean texts (4 of 60 are 7%).
+    sources = {"mixed": (180, 120, 0), "junk": (30, 120, 0), "marks": (150, 0, 4), "clean": (300, 0, 0)}
+    rows, junk = [], set()
+    for source, (clean, bad, marks) in sources.items():
+        for k in range(clean + bad):
+            if k >= clean:
+                junk.add(len(rows))
+            rows.append((len(rows), quality_text(draw, marks if k < clean else draw.randrange(8, 30)), "en", source))
+    judged = judge_quality(spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string"))
+    assert {r.doc_id for r in judged.where("not kept").collect()} == junk
+
+
 def test_secrets_are_found_and_redacted(spark):
     draw = random.Random(5)
     key = lambda n: "".join(draw.choice("0123456789abcdef") for _ in range(n))
