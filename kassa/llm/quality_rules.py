@@ -20,17 +20,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kassa.llm.storage import store
-from kassa.llm.words import BEGINS_CHAR, IS_SPACE, SPACES, hash_words, per_text, slices, windows
+from kassa.llm.words import BEGINS_CHAR, IS_SPACE, SPACES, Words, hash_words, per_text, slices, windows
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")
+# Words repeated as phrases, without those of a few repeated lines.
+PHRASES = "n_phrase_words"
+# Repeated lines that any good text may have, such as a heading or a closing line.
+FEW_LINES = 2
 IS_SYMBOL = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 LINE_SPACES = SPACES.decode()
 
 # Shares compared with the group, each with the least distance that counts as far.
 SHARES = {
     "symbol_share": ("n_symbols / word_chars", 0.05),
-    "dup_line_share": ("n_dup_lines / n_lines", 0.20),
-    "repeat_share": ("n_repeat_words / n_words", 0.15),
+    "dup_line_share": (f"if(n_dup_lines > {FEW_LINES}, n_dup_lines, 0) / n_lines", 0.20),
+    "repeat_share": (f"{PHRASES} / n_words", 0.15),
     "word_length": ("word_chars / n_words", 2.0),
 }
 
@@ -52,30 +56,41 @@ class QualityLimits:
     sketch_size: int = 400
 
 
+def _repeated(words: Words, texts: int) -> np.ndarray:
+    """Per text, the words in three-word windows that occur twice or more in it."""
+    codes, at = windows(words, 3)
+    # The text takes part in the code, so only windows of one text are equal.
+    codes = codes + words.text[at].astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
+    order = np.argsort(codes)
+    ranked = codes[order]
+    same = ranked[1:] == ranked[:-1]
+    again = at[order[np.concatenate((same, [False])) | np.concatenate(([False], same))]] if len(at) else at
+    inside = np.zeros(len(words.text) + 2, bool)
+    for k in range(3):
+        inside[again + k] = True
+    return np.bincount(words.text[inside[: len(words.text)]], minlength=texts)
+
+
 def _measure(texts: list[str | None]) -> np.ndarray:
-    """One column per measure, one row per text."""
-    out = np.zeros((len(texts), len(MEASURES)), np.int64)
+    """One column per measure and one for ``PHRASES``, one row per text."""
+    out = np.zeros((len(texts), len(MEASURES) + 1), np.int64)
     for first, raw in slices(texts):
         words = hash_words(raw)
         rows = out[first : first + len(raw)]
         rows[:, 0] = np.bincount(words.text, minlength=len(raw))
         rows[:, 1] = per_text((BEGINS_CHAR & ~IS_SPACE)[words.data], words)
         rows[:, 2] = per_text(IS_SYMBOL[words.data], words)
+        once = {}
         for k in range(len(raw)):
             lines = [x for x in (texts[first + k] or "").split("\n") if x.strip(LINE_SPACES)]
-            rows[k, 3] = len(lines) - len(set(lines))
+            different = dict.fromkeys(lines)
+            rows[k, 3] = len(lines) - len(different)
             rows[k, 5] = len(lines)
-        codes, at = windows(words, 3)
-        # The text takes part in the code, so only windows of one text are equal.
-        codes = codes + words.text[at].astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
-        order = np.argsort(codes)
-        ranked = codes[order]
-        same = ranked[1:] == ranked[:-1]
-        again = at[order[np.concatenate((same, [False])) | np.concatenate(([False], same))]] if len(at) else at
-        inside = np.zeros(len(words.text) + 2, bool)
-        for k in range(3):
-            inside[again + k] = True
-        rows[:, 4] = np.bincount(words.text[inside[: len(words.text)]], minlength=len(raw))
+            if 0 < rows[k, 3] <= FEW_LINES:
+                once[k] = "\n".join(different).encode("utf-8")
+        rows[:, 4] = rows[:, 6] = _repeated(words, len(raw))
+        if once:
+            rows[list(once), 6] = _repeated(hash_words(list(once.values())), len(once))
     return out
 
 
@@ -85,15 +100,16 @@ def measure_texts(docs: DataFrame, text_col: str = "text", keep_cols: tuple[str,
     ``n_words`` and ``word_chars`` count words and their characters, ``n_symbols`` the
     characters ``#*$%&|<>``, ``n_lines`` the lines with a word, ``n_dup_lines`` those equal to
     an earlier line, ``n_repeat_words`` the words in three-word windows that occur twice or
-    more in the text.
+    more in the text. ``n_phrase_words`` is the same without the copies of repeated lines if
+    there are one or two of them.
     """
     source = docs.select(*keep_cols, F.col(text_col).alias("_text"))
-    schema = T.StructType(source.schema.fields[:-1] + [T.StructField(m, T.LongType()) for m in MEASURES])
+    schema = T.StructType(source.schema.fields[:-1] + [T.StructField(m, T.LongType()) for m in (*MEASURES, PHRASES)])
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = _measure(batch.column(batch.num_columns - 1).to_pylist())
-            columns = batch.columns[:-1] + [pa.array(found[:, k]) for k in range(len(MEASURES))]
+            columns = batch.columns[:-1] + [pa.array(found[:, k]) for k in range(found.shape[1])]
             yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     return source.mapInArrow(measured, schema)
@@ -114,7 +130,8 @@ def judge_quality(docs: DataFrame, limits: QualityLimits = QualityLimits()) -> D
 
     ``base_failed``: fewer than ``least_words`` words, or more than ``most_repeat_percent``
     per cent of the words repeated. A document that passes is ``kept`` unless one of its
-    shares lies beyond its group's cutoff. Null languages and sources form groups of their
+    shares lies beyond its group's cutoff; one or two repeated lines and the phrases in them
+    do not count there. Null languages and sources form groups of their
     own. Null and empty texts fail; an empty table gives an empty result.
     """
     measured = measure_texts(docs, keep_cols=("doc_id", "lang", "source")).select(
@@ -122,6 +139,7 @@ def judge_quality(docs: DataFrame, limits: QualityLimits = QualityLimits()) -> D
         F.coalesce("lang", F.lit("")).alias("_lang"),
         F.coalesce("source", F.lit("")).alias("_source"),
         *MEASURES,
+        PHRASES,
         (
             (F.col("n_words") < limits.least_words)
             | (100 * F.col("n_repeat_words") > limits.most_repeat_percent * F.col("n_words"))

@@ -112,6 +112,22 @@ def test_a_large_share_of_junk_does_not_raise_the_cutoffs(spark):
     assert {r.doc_id for r in judged.where("not kept").collect()} == junk
 
 
+def test_a_few_repeated_lines_do_not_reject_a_short_text(spark):
+    draw = random.Random(6)
+
+    def text(repeats):
+        """Three lines of 30 words and a line of nine words, which comes again ``repeats`` times."""
+        line = " ".join(quality_text(draw).split()[:9])
+        body = [" ".join(quality_text(draw).split()[:30]) for _ in range(3)]
+        return "\n".join([line, *(part for k in range(3) for part in [body[k]] + [line] * (k < repeats))] + [line] * (repeats - 3))
+
+    texts = [quality_text(draw) for _ in range(150)] + [text(1), text(2), text(3), text(5)]
+    rows = [(k, t, "en", "a") for k, t in enumerate(texts)]
+    judged = judge_quality(spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")).collect()
+    assert {r.doc_id: r.n_dup_lines for r in judged if r.doc_id >= 150} == {150: 1, 151: 2, 152: 3, 153: 5}
+    assert {r.doc_id for r in judged if not r.kept} == {152, 153} and not any(r.base_failed for r in judged)
+
+
 def test_secrets_are_found_and_redacted(spark):
     draw = random.Random(5)
     key = lambda n: "".join(draw.choice("0123456789abcdef") for _ in range(n))
