@@ -1,8 +1,8 @@
 """URL filtering by many pattern rules, of which each URL tries only a few.
 
-A rule names literal words that every URL it fits contains. It is filed under the one that is
-rarest among the URLs at hand; a URL fetches the rules filed under its own words, and only
-those regular expressions run.
+A rule names literal words, or parts of words in the host, that every URL it fits contains. It
+is filed under the one that is rarest among the URLs at hand; a URL fetches the rules filed under
+its own words and parts, and only those regular expressions run.
 """
 
 from __future__ import annotations
@@ -18,12 +18,15 @@ from kassa.llm.storage import store
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 WORDS = "[^a-z0-9]+"
+# Characters of a part of a host under which rules are filed.
+PART = 4
 
 
 @dataclass(frozen=True)
 class Rule:
     """``verdict`` ("allow" or "block") for URLs whose ``host/path`` matches ``pattern``. Every
-    such URL holds ``words``, each bounded by other characters than letters and digits.
+    such URL holds ``words``, each bounded by other characters than letters and digits or, if
+    it has ``PART`` characters, anywhere in the host.
     Of the rules that fit, the one with the largest ``weight`` holds."""
 
     name: str
@@ -42,24 +45,69 @@ def host_rule(verdict: str, host: str, path: str) -> Rule:
     return Rule(host + path, verdict, pattern, tuple(words), 1000 + len(host + path))
 
 
+def stem_rule(stem: str) -> Rule:
+    """Block hosts that hold ``stem`` anywhere, also within a longer word."""
+    return Rule(stem, "block", rf"^[^/]*{stem}", (stem[:PART],), len(stem))
+
+
 def word_rule(*words: str) -> Rule:
-    """Block hosts that hold ``words`` one after another, joined by hyphens."""
+    """Block hosts that hold ``words`` one after another, joined by hyphens. If one of them has
+    ``PART`` letters, they may also be written together and a number may follow."""
+    parts = tuple(word[:PART] for word in words if len(word) >= PART)
+    hyphen, number = ("-?", "[0-9]*") if parts else ("-", "")
+    pattern = rf"^([^/]*[^a-z0-9/])?{hyphen.join(words)}{number}([^a-z0-9]|$)"
     name = "-".join(words)
-    return Rule(name, "block", rf"^([^/]*[^a-z0-9/])?{name}([^a-z0-9]|$)", words, len(name))
+    return Rule(name, "block", pattern, parts or words, len(name))
 
 
-# Words that mark hosts of advertising, adult, gambling and link-spam sites.
-UNWANTED = (
-    ("ads", "track"),
-    ("adult", "x"),
-    ("cheap", "pills"),
-    ("free", "casino"),
-    ("casino", "win"),
-    ("win", "casino"),
-    ("spam", "farm"),
-    ("link", "farm"),
-)
-BLOCKLIST = tuple(word_rule(*words) for words in UNWANTED)
+@dataclass(frozen=True)
+class Topic:
+    """How hosts of an unwanted topic are named: ``stems`` tell it anywhere in the host,
+    ``alone`` as whole words, and ``marks`` only next to one of ``things``, in either order."""
+
+    stems: tuple[str, ...]
+    alone: tuple[str, ...]
+    marks: tuple[str, ...]
+    things: tuple[str, ...]
+
+    def rules(self) -> list[Rule]:
+        pairs = [pair for mark in self.marks for thing in self.things for pair in ((mark, thing), (thing, mark))]
+        return [*map(stem_rule, self.stems), *(word_rule(word) for word in self.alone), *(word_rule(*pair) for pair in pairs)]
+
+
+UNWANTED = {
+    "gambling": Topic(
+        ("casino", "poker", "jackpot", "roulette", "blackjack", "sportsbook"),
+        ("bets", "betting"),
+        ("free", "online", "lucky", "bonus", "sports", "win"),
+        ("bet", "bets", "betting", "slots", "spins", "bingo", "lottery", "gambling"),
+    ),
+    "medicines": Topic(
+        ("viagra", "levitra", "xanax", "tramadol"),
+        ("cialis",),
+        ("cheap", "buy", "online", "discount", "order", "diet"),
+        ("pills", "meds", "tablets", "cialis", "steroids", "pharmacy"),
+    ),
+    "adult": Topic(
+        ("hentai", "camgirl", "pornhub"),
+        ("xxx", "porn", "porno", "escorts"),
+        ("adult", "sex", "porn", "nude", "xxx"),
+        ("x", "free", "video", "videos", "movies", "pics", "tube", "chat", "cams", "dating"),
+    ),
+    "advertising": Topic(
+        ("doubleclick", "popunder"),
+        ("adserver", "adservice"),
+        ("ad", "ads", "banner", "banners", "popup"),
+        ("track", "tracker", "tracking", "click", "clicks", "server", "network", "exchange", "delivery"),
+    ),
+    "link spam": Topic(
+        (),
+        ("backlinks",),
+        ("link", "links", "spam", "seo", "backlink"),
+        ("farm", "farms", "exchange", "seller", "cheap"),
+    ),
+}
+BLOCKLIST = tuple(rule for topic in UNWANTED.values() for rule in topic.rules())
 
 
 def _host(url: Column) -> Column:
@@ -83,12 +131,13 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], id_col: str = "page_id",
     rows = rows.select(id_col, _host(F.col("_url")).alias("host"), _path(F.col("_url")).alias("path"))
     places = rows.select("host", "path").distinct()
     whole = F.concat("host", "path")
-    tokens = places.select(
-        "host", "path", F.explode(F.array_distinct(F.split(F.translate(whole, UPPER, LOWER), WORDS))).alias("word")
-    )
+    last = F.greatest(F.length("host") - (PART - 1), F.lit(1))
+    parts = F.transform(F.sequence(F.lit(1), last), lambda at: F.col("host").substr(at, F.lit(PART)))
+    words = F.array_union(F.split(F.translate(whole, UPPER, LOWER), WORDS), parts)
     # One row per word that a rule names, so its size depends on the rules alone.
     named = sorted({word for rule in rules for word in rule.words})
-    counted = tokens.where(F.col("word").isin(named)).groupBy("word").count().collect()
+    tokens = places.select("host", "path", F.explode(words).alias("word")).where(F.col("word").isin(named))
+    counted = tokens.groupBy("word").count().collect()
     count = {row["word"]: row["count"] for row in counted}
     filed = pages.sparkSession.createDataFrame(
         [(min(r.words, key=lambda w: (count.get(w, 0), w)), r.name, r.verdict, r.pattern, r.weight) for r in rules],

@@ -105,6 +105,20 @@ def test_urls_follow_the_longest_rule(spark):
     assert rows[0].host == "www.example.com" and rows[0].path == "/en/1" and rows[8].host == ""
 
 
+def test_unwanted_topics_are_known_by_any_host_name(spark):
+    unwanted = [
+        "m.free-bets.example.net", "casino-online.net", "www.bestcasino24.com", "freebets.org", "viagra.example.org",
+        "buy-meds.net", "onlinepharmacy.com", "xxx.example.net", "free-porn.net", "banner-exchange.org", "adserver2.example.net",
+        "links-farm.com", "spam-farm.example.org", "blog.adult-x.example.net", "ads-track.example.org",
+    ]
+    # Most of these hold such words in other meanings.
+    wanted = ["example.org", "better.net", "adult-education.org", "pornic.fr", "tracks.net", "farm.com", "essex.ac.uk", "specialist.com", "x", ""]
+    pages = [(k, f"https://{host}/casino/free-bets") for k, host in enumerate(unwanted + wanted)]
+    rows = judge_urls(spark.createDataFrame(pages, "page_id bigint, url string"), BLOCKLIST).collect()
+    assert {r.host for r in rows if r.verdict == "block"} == set(unwanted)
+    assert len(rows) == len(pages)
+
+
 def test_page_language_uses_other_evidence_without_text(spark):
     english, german = "the cat and the dog are in the house ", "der hund und die katze sind in dem haus "
     labelled = spark.createDataFrame([(english * 5, "en"), (german * 5, "de"), ("x", None)], "text string, lang string")
