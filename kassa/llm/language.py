@@ -28,7 +28,8 @@ _PLAIN = np.frombuffer(bytes(c if c >= 0x80 or chr(c).isalpha() else 0x20 for c
 
 @dataclass(frozen=True)
 class Evidence:
-    """``most_examples``: labelled texts per model, those with the smallest hashes.
+    """``most_examples``: different labelled texts per language, about so many at most, those
+    with the smallest hashes.
     ``text_weight``: trigrams that a text counts as at most, since neighbours are not
     independent. ``smoothing``: pages that a wider group counts as in a narrower one."""
 
@@ -45,9 +46,15 @@ def _trigrams(text: str | None) -> np.ndarray:
 
 def learn_languages(labelled: DataFrame, evidence: Evidence = Evidence()) -> tuple[list[str], np.ndarray]:
     """Languages, and the log-probability of each trigram bucket in each, from ``labelled``
-    (``text``, ``lang``). Rows without a language are left out."""
-    rows = labelled.where(F.col("lang").isNotNull()).select("lang", "text")
-    sample = rows.orderBy(F.xxhash64("text"), "lang").limit(evidence.most_examples)
+    (``text``, ``lang``). Every language with a text takes part, however rare. Rows without a
+    language are left out."""
+    rows = labelled.where(F.col("lang").isNotNull()).select("lang", "text", F.xxhash64("text").alias("hash"))
+    # One row per language. Hashes are spread evenly, so a share of their range is that share of the texts.
+    sizes = rows.groupBy("lang").agg(F.count_distinct("hash").alias("texts")).collect()
+    upto = [(row.lang, min(2**63 - 1, 2**64 * evidence.most_examples // row.texts - 2**63)) for row in sizes]
+    limits = labelled.sparkSession.createDataFrame(upto, "lang string, upto bigint")
+    drawn = rows.join(F.broadcast(limits), "lang").where(F.col("hash") <= F.col("upto"))
+    sample = drawn.groupBy("lang", "hash").agg(F.min("text").alias("text")).select("lang", "text")
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -10,7 +10,7 @@ import pytest
 
 from kassa.llm import sentencepiece_scan
 from kassa.llm.chat import format_chats, read_turns
-from kassa.llm.language import identify_language, learn_languages
+from kassa.llm.language import Evidence, identify_language, learn_languages
 from kassa.llm.packing import Packing, WordEncoder, pack
 from kassa.llm.sentencepiece_scan import decode, encode
 from kassa.llm.url_filter import BLOCKLIST, host_rule, judge_urls
@@ -128,3 +128,10 @@ def test_page_language_uses_other_evidence_without_text(spark):
     found = identify_language(spark.createDataFrame(pages, "page_id bigint, url string, html string"), *learn_languages(labelled))
     lang = {r.page_id: r.lang for r in found.collect()}
     assert len(lang) == 43 and {lang[k] for k in range(20)} | {lang[40]} == {"de"} and {lang[k] for k in range(20, 40)} | {lang[41]} == {"en"}
+
+
+def test_rare_languages_are_learned(spark):
+    rows = [(f"the cat and the dog {k}", "en") for k in range(2000)] + [("the house", "en")] * 500
+    rows += [(f"der hund und die katze {k}", "de") for k in range(60)] + [("o gato e o cachorro", "pt")]
+    labelled = spark.createDataFrame(rows, "text string, lang string")
+    assert learn_languages(labelled, Evidence(most_examples=50))[0] == ["de", "en", "pt"]
