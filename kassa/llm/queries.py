@@ -10,9 +10,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kassa.llm.alignment import align_tokens, score_links
 from kassa.llm.chat import format_chats, read_turns, unescape
 from kassa.llm.exact_dedup import exact_duplicates
 from kassa.llm.language import identify_language, learn_languages
+from kassa.llm.lexical_search import search
+from kassa.llm.licences import scan_licences
 from kassa.llm.near_dedup import Similarity, near_duplicates
 from kassa.llm.packing import pack
 from kassa.llm.quality_rules import judge_quality
@@ -153,3 +156,36 @@ def page_url_verdicts(spark: SparkSession, location: str) -> DataFrame:
     judged = judge_urls(table(spark, location, "pages"), SITE_RULES + BLOCKLIST)
     site = F.col("rule").isin(*[rule.name for rule in SITE_RULES])
     return judged.select("page_id", "host", "path", F.when(site, F.col("rule")).alias("rule"), "verdict")
+
+
+def benchmark_matches(spark: SparkSession, location: str) -> DataFrame:
+    """The 50 documents that fit each benchmark item best, to find leaked benchmark texts."""
+    return search(table(spark, location, "documents"), table(spark, location, "benchmark"), top=50)
+
+
+def token_alignment(spark: SparkSession, location: str) -> DataFrame:
+    """How the tokens of two tokenizers cover every document, and how common their links are."""
+    docs = table(spark, location, "documents")
+    aligned = align_tokens(docs, vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    scored = score_links(store(aligned.withColumn("groups", digest), "aligned-documents"))
+    return scored.select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256")
+    )
+
+
+def document_licences(spark: SparkSession, location: str) -> DataFrame:
+    """Licence notices and expressions of every document. ``score`` is their burden on reuse."""
+    found = scan_licences(table(spark, location, "documents").select("doc_id", "text"))
+    always = F.filter("notices", lambda notice: notice["always"])
+    joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(always).cast("long").alias("n_base"),
+        F.array_min(always["word"]).alias("first_word"),
+        F.array_max(always["word"]).alias("last_word"),
+        joined(always["label"]).alias("base_labels"),
+        joined(F.concat(F.col("notices.label"), F.flatten("expressions.labels"))).alias("labels"),
+        F.col("burden").alias("score"),
+    )
