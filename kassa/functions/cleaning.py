@@ -29,6 +29,11 @@ def clean_orders(orders: DataFrame) -> DataFrame:
     return collapse_unique(orders, "id")
 
 
+def cleaned_orders_of(db) -> DataFrame:
+    """The cleaned orders of the loaded shop tables ``db``."""
+    return db.summary.orders if db.summary else clean_orders(db.orders)
+
+
 def clean_customers(customers: DataFrame) -> DataFrame:
     """Customers with exact repeats collapsed and every id still on two rows dropped."""
     return collapse_unique(customers, "id")

@@ -18,18 +18,18 @@ from kassa.functions.running import running_totals
 from kassa.sources.tables import ShopTables
 
 
-def product_revenue(lines: DataFrame, products: DataFrame) -> DataFrame:
+def product_revenue(db: ShopTables) -> DataFrame:
     """``product_id, name, category, revenue`` for every catalog product, 0 if unsold.
 
     Lines are summed per product with a partial aggregation (a best seller on a tenth of
     all lines is combined map-side) and then joined to the catalog.
     """
-    per = (
-        priced_lines(lines.select("product_id", "quantity"), products)
-        .groupBy("product_id")
-        .agg(F.sum("amount").alias("_rev"))
-    )
-    return products.select(F.col("id").alias("product_id"), "name", "category").join(
+    if db.summary:
+        sold = db.summary.products.withColumnRenamed("revenue", "amount")
+    else:
+        sold = priced_lines(db.lines.select("product_id", "quantity"), db.products)
+    per = sold.groupBy("product_id").agg(F.sum("amount").alias("_rev"))
+    return db.products.select(F.col("id").alias("product_id"), "name", "category").join(
         per, "product_id", "left"
     ).select(
         "product_id", "name", "category", F.coalesce("_rev", F.lit(0)).cast("long").alias("revenue")
@@ -100,7 +100,7 @@ def abc_analysis(db: ShopTables, bounds: tuple[int, int] = (80, 95), rounded: bo
 
     Sorted by revenue descending, then product id.
     """
-    rev = product_revenue(db.lines, db.products)
+    rev = product_revenue(db)
     out = abc_rounded(rev, bounds) if rounded else abc_exact(rev, bounds)
     return out.orderBy(F.col("revenue").desc(), "product_id").select(
         "product_id", "name", "revenue", "revenue_pct", "cumulative_pct", "abc_class"
@@ -114,7 +114,7 @@ def abc_analysis_exact(db: ShopTables, bounds: tuple[int, int] = (80, 95)) -> Da
 
 def abc_analysis_by_category(db: ShopTables, bounds: tuple[int, int] = (80, 95)) -> DataFrame:
     """Exact ABC class of each product within its own category."""
-    rev = product_revenue(db.lines, db.products)
+    rev = product_revenue(db)
     return (
         abc_exact(rev, bounds, group_by=["category"])
         .orderBy("category", F.col("revenue").desc(), "product_id")
@@ -124,7 +124,7 @@ def abc_analysis_by_category(db: ShopTables, bounds: tuple[int, int] = (80, 95))
 
 def compare_abc_methods(db: ShopTables, bounds: tuple[int, int] = (80, 95)) -> DataFrame:
     """Products whose rounded and exact ABC classes differ."""
-    rev = product_revenue(db.lines, db.products)
+    rev = product_revenue(db)
     r = abc_rounded(rev, bounds).select("product_id", "revenue", F.col("abc_class").alias("rounded_class"))
     e = abc_exact(rev, bounds).select("product_id", F.col("abc_class").alias("exact_class"))
     return (

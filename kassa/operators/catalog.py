@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kassa.functions.html_cards import find_cards
+from kassa.functions.ordering import number_rows
 from kassa.functions.running import running_totals
 from kassa.sources.tables import ShopTables
 
@@ -94,23 +95,31 @@ def parse_product_prices(cards: DataFrame, on_error: str = "fail") -> DataFrame:
     return priced
 
 
+def read_cards(pages: DataFrame) -> DataFrame:
+    """Every card of ``pages`` with its ``name``, ``price`` and, where it lacks a title or a
+    parseable price, the ``reason`` to skip it."""
+    cards = clean_product_names(extract_product_cards(pages)).withColumn("price", price_value(F.col("raw_price")))
+    reason = (
+        F.when(F.col("raw_name").isNull(), "no_title")
+        .when(F.col("raw_price").isNull(), "no_price")
+        .when(F.col("price").isNull(), "bad_price")
+    )
+    return cards.withColumn("reason", reason)
+
+
 def build_product_catalog(pages: DataFrame, on_error: str = "fail") -> tuple[DataFrame, DataFrame]:
-    """Products from listing pages: ``(products, skipped)``.
+    """Products from listing pages, as ``catalog_of_cards`` returns them."""
+    return catalog_of_cards(read_cards(pages), on_error)
+
+
+def catalog_of_cards(cards: DataFrame, on_error: str = "fail") -> tuple[DataFrame, DataFrame]:
+    """Products from the cards of listing pages: ``(products, skipped)``.
 
     ``products`` has ``id, name, category, price``; ids number the kept cards 0, 1, 2 ...
     by ascending page and card order. ``skipped`` lists cards without a title or a
     parseable price (``page_no, card_no, reason``); under ``on_error='fail'`` any such card
     raises before anything is returned.
     """
-    cards = clean_product_names(extract_product_cards(pages)).withColumn(
-        "price", price_value(F.col("raw_price"))
-    )
-    reason = (
-        F.when(F.col("raw_name").isNull(), "no_title")
-        .when(F.col("raw_price").isNull(), "no_price")
-        .when(F.col("price").isNull(), "bad_price")
-    )
-    cards = cards.withColumn("reason", reason)
     skipped = cards.where(F.col("reason").isNotNull()).select("page_no", "card_no", "reason")
     if on_error == "fail":
         bad = skipped.limit(1).collect()
@@ -135,6 +144,71 @@ def build_product_catalog(pages: DataFrame, on_error: str = "fail") -> tuple[Dat
     return products, skipped
 
 
+def read_snapshot_cards(snapshots: DataFrame) -> DataFrame:
+    """The cards of dated listing pages, as ``read_cards`` returns them, with ``saved_on``."""
+    cards = read_cards(snapshots.withColumnRenamed("page_id", "page_no"))
+    return cards.join(snapshots.select(F.col("page_id").alias("page_no"), "saved_on"), "page_no")
+
+
+def latest_listings(cards: DataFrame) -> DataFrame:
+    """Per category and name on usable ``cards``: ``listed_price`` and ``saved_on`` of the latest card,
+    and where the first one stands (``page_no``, ``card_no``).
+
+    The latest card is on the page saved last, of several such pages the one with the greatest
+    number, and the last on its page.
+    """
+    latest = F.max(F.struct("saved_on", "page_no", "card_no", "price"))
+    first = F.min(F.struct("page_no", "card_no"))
+    return (
+        cards.where(F.col("reason").isNull())
+        .groupBy("category", "name")
+        .agg(latest.alias("latest"), first.alias("first"))
+        .select("category", "name", F.col("latest.price").alias("listed_price"), "latest.saved_on", "first.page_no", "first.card_no")
+    )
+
+
+def listed_products(products: DataFrame, listings: DataFrame) -> DataFrame:
+    """``listings`` of catalog products, with their ``id`` and stored ``price``.
+
+    Products that share category and name are left out: a card cannot tell them apart.
+    """
+    alone = (
+        products.groupBy("category", "name")
+        .agg(F.count(F.lit(1)).alias("_n"), F.min("id").alias("id"), F.min("price").alias("price"))
+        .where("_n = 1")
+        .drop("_n")
+    )
+    return alone.join(listings, ["category", "name"])
+
+
+def update_product_catalog(products: DataFrame, cards: DataFrame) -> DataFrame:
+    """``products`` with the prices of their latest ``cards``, and new products for cards that show none.
+
+    Stored products keep their ids. New ones are numbered on from the greatest id, in the order of
+    their first cards. Applied to its own result with the same cards, it changes nothing.
+    """
+    listings = latest_listings(cards)
+    listed = listed_products(products, listings).select("id", "listed_price")
+    current = products.join(listed, "id", "left").select(
+        "id", "name", "category", F.coalesce("listed_price", "price").alias("price")
+    )
+    unknown = listings.join(products.select("category", "name").distinct(), ["category", "name"], "left_anti")
+    last = products.agg(F.max("id")).first()[0]
+    new = number_rows(unknown, ["page_no", "card_no"], "id", first=0 if last is None else last + 1)
+    return current.unionByName(new.select("id", "name", "category", F.col("listed_price").alias("price")))
+
+
+def catalog_price_changes(products: DataFrame, cards: DataFrame) -> DataFrame:
+    """Products whose latest card shows another price than the catalog stores; no stored price
+    counts as another one."""
+    return (
+        listed_products(products, latest_listings(cards))
+        .where(~F.col("price").eqNullSafe(F.col("listed_price")))
+        .select(F.col("id").alias("product_id"), "name", F.col("price").alias("stored_price"), "listed_price", "saved_on")
+        .orderBy("product_id")
+    )
+
+
 def unsold_products(db: ShopTables) -> DataFrame:
     """Catalog products that appear on no order line, whatever the line's order."""
     sold = db.lines.select(F.col("product_id").alias("id")).where(F.col("id").isNotNull())

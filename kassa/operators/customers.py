@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from kassa.functions.cleaning import clean_customers, clean_orders
+from kassa.functions.cleaning import clean_customers, clean_orders, cleaned_orders_of
 from kassa.functions.dates import as_date, day_label, month_index, month_label, month_start
 from kassa.functions.running import running_totals
 from kassa.session import ensure_checkpoint_dir
@@ -28,7 +28,7 @@ def customer_recency(db: ShopTables, as_of=None, bounds: tuple[int, int] = (60,
     ``as_of`` defaults to today. Customers without orders are absent.
     """
     last = (
-        clean_orders(db.orders)
+        cleaned_orders_of(db)
         .groupBy("customer_id")
         .agg(F.max("order_date").alias("last_date"))
     )

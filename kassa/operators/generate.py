@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kassa.functions.dates import as_date
+from kassa.functions.ordering import number_rows
 from kassa.schemas import ORDER_STATUSES
 
 # Word lists for generated buyers: common Russian given names, patronymics, surnames
@@ -87,8 +88,8 @@ def customers_with_ids(ids: DataFrame, *, seed=0, as_of=None) -> DataFrame:
 def generate_orders(
     spark: SparkSession, n: int = 500, n_customers: int = 100, *, seed=0, as_of=None
 ) -> DataFrame:
-    """Orders ``0..n-1``: uniform customer, a day within the 365 days up to ``as_of``,
-    and a uniform status."""
+    """Orders ``0..n-1`` of customers ``0..n_customers-1``: uniform customer, a day within the 365
+    days up to ``as_of``, and a uniform status."""
     i = F.col("id")
     return spark.range(n).select(
         i.cast("long").alias("id"),
@@ -98,6 +99,23 @@ def generate_orders(
     )
 
 
+def generate_orders_for(customers: DataFrame, per_customer: int = 5, *, seed=0, as_of=None) -> DataFrame:
+    """``per_customer`` orders on average for the customers with the distinct ids in ``customers``.
+
+    Every order draws its customer from all of them, so some get many and some none. The ids may have
+    gaps: they are numbered first, and an order draws a number. Null ids are left out.
+    """
+    ids = customers.select(F.col("id").alias("customer_id")).where("customer_id IS NOT NULL").distinct()
+    numbered = number_rows(ids, ["customer_id"], "place")
+    n = numbered.count()
+    drawn = generate_orders(customers.sparkSession, n * per_customer, n, seed=seed, as_of=as_of)
+    return (
+        drawn.withColumnRenamed("customer_id", "place")
+        .join(numbered, "place")
+        .select("id", "customer_id", "order_date", "status")
+    )
+
+
 def generate_order_items(orders: DataFrame, n_sellable: int = 50, *, seed=0) -> DataFrame:
     """1..5 lines per distinct order id, uniform product in ``0..n_sellable-1`` (with
     replacement), quantity 1..3; ``line_no`` numbers an order's lines from 1."""

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kassa.functions.cleaning import clean_orders
+from kassa.functions.cleaning import cleaned_orders_of
 from kassa.functions.dates import (
     day_label,
     month_label,
@@ -23,7 +23,7 @@ from kassa.sources.tables import ShopTables
 
 def order_count(db: ShopTables) -> DataFrame:
     """Number of cleaned orders."""
-    return clean_orders(db.orders).agg(F.count(F.lit(1)).alias("order_count"))
+    return cleaned_orders_of(db).agg(F.count(F.lit(1)).alias("order_count"))
 
 
 def _status_counts(statuses=ORDER_STATUSES):
@@ -34,7 +34,7 @@ def _status_counts(statuses=ORDER_STATUSES):
 
 def order_count_by_status(db: ShopTables) -> DataFrame:
     """Orders whose status is exactly completed, cancelled and processing, in one row."""
-    return clean_orders(db.orders).agg(*_status_counts())
+    return cleaned_orders_of(db).agg(*_status_counts())
 
 
 def order_date_range(db: ShopTables) -> DataFrame:
@@ -47,7 +47,7 @@ def order_date_range(db: ShopTables) -> DataFrame:
 
 def _orders_by(db: ShopTables, bucket) -> DataFrame:
     return (
-        clean_orders(db.orders)
+        cleaned_orders_of(db)
         .groupBy(bucket.alias("_d"))
         .agg(F.count(F.lit(1)).alias("order_count"))
         .orderBy("_d")
@@ -73,7 +73,7 @@ def orders_by_month(db: ShopTables) -> DataFrame:
 def monthly_status_pivot(db: ShopTables) -> DataFrame:
     """Orders per month and status, one column per status, 0 where none."""
     return (
-        clean_orders(db.orders)
+        cleaned_orders_of(db)
         .groupBy(month_start(F.col("order_date")).alias("_m"))
         .agg(*_status_counts())
         .orderBy("_m")
@@ -84,7 +84,7 @@ def monthly_status_pivot(db: ShopTables) -> DataFrame:
 def cancellation_rate_by_month(db: ShopTables) -> DataFrame:
     """Share of each month's orders that were cancelled."""
     return (
-        clean_orders(db.orders)
+        cleaned_orders_of(db)
         .groupBy(month_start(F.col("order_date")).alias("_m"))
         .agg(
             F.count(F.lit(1)).alias("order_count"),
@@ -106,7 +106,7 @@ def orders_rolling_7_days(db: ShopTables) -> DataFrame:
     The calendar runs from the first to the last order day; its length is bounded by the
     date range, not by the number of orders.
     """
-    daily = clean_orders(db.orders).groupBy(F.col("order_date").alias("day")).agg(
+    daily = cleaned_orders_of(db).groupBy(F.col("order_date").alias("day")).agg(
         F.count(F.lit(1)).alias("order_count")
     )
     calendar = daily.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).select(
@@ -127,7 +127,7 @@ def orders_rolling_7_days(db: ShopTables) -> DataFrame:
 def basket_size_distribution(db: ShopTables) -> DataFrame:
     """How many cleaned orders have 0, 1, 2, ... order lines (any product, repeats count)."""
     per_order = db.lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("n"))
-    o = clean_orders(db.orders).select(F.col("id").alias("order_id"))
+    o = cleaned_orders_of(db).select(F.col("id").alias("order_id"))
     return (
         o.join(per_order, "order_id", "left")
         .groupBy(F.coalesce("n", F.lit(0)).cast("long").alias("line_count"))
@@ -143,7 +143,7 @@ def weekly_active_customers(db: ShopTables) -> DataFrame:
     aggregation, so a customer with a huge share of orders costs one row per week.
     """
     per_cust = (
-        clean_orders(db.orders)
+        cleaned_orders_of(db)
         .where(F.col("customer_id").isNotNull())
         .groupBy(week_start(F.col("order_date")).alias("week_start"), "customer_id")
         .agg(F.count(F.lit(1)).alias("n"))

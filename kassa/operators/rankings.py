@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kassa.functions.cleaning import clean_customers, clean_orders
-from kassa.operators.sales import order_totals_from, sales_lines_from
+from kassa.operators.sales import order_totals_of, sales_lines_from
 from kassa.sources.tables import ShopTables
 
 
@@ -31,9 +31,7 @@ def top_customers(db: ShopTables, k: int = 10, status: str = "completed") -> Dat
     partial aggregation (a customer holding a large share of orders is combined
     map-side), and only then joined to the customers.
     """
-    totals = order_totals_from(
-        sales_lines_from(clean_orders(db.orders), db.lines, db.products, status)
-    )
+    totals = order_totals_of(db, status)
     per_customer = totals.groupBy("customer_id").agg(
         F.sum("order_total").alias("revenue"), F.count(F.lit(1)).alias("order_count")
     )
@@ -45,6 +43,8 @@ def top_customers(db: ShopTables, k: int = 10, status: str = "completed") -> Dat
 
 
 def _per_product(db: ShopTables, status: str) -> DataFrame:
+    if db.summary:
+        return db.summary.products.where(F.col("status") == F.lit(status)).drop("status")
     s = sales_lines_from(clean_orders(db.orders), db.lines, db.products, status)
     return s.groupBy("product_id").agg(
         F.sum("quantity").alias("quantity"), F.sum("amount").alias("revenue")

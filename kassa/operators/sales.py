@@ -68,7 +68,10 @@ def order_totals_from(sales: DataFrame) -> DataFrame:
     )
 
 
-def _completed_totals(db: ShopTables, status: str | None) -> DataFrame:
+def order_totals_of(db: ShopTables, status: str | None) -> DataFrame:
+    """Totals of the orders with ``status`` (all if ``None``) that have sales lines."""
+    if db.summary:
+        return db.summary.totals if status is None else db.summary.totals.where(F.col("status") == F.lit(status))
     return order_totals_from(
         sales_lines_from(clean_orders(db.orders), db.lines, db.products, status)
     )
@@ -87,7 +90,7 @@ def monthly_revenue(db: ShopTables, status: str = "completed") -> DataFrame:
     Columns ``month`` ('yyyy-MM'), ``revenue``, ``order_count``; ascending by month. Months
     without lines are absent.
     """
-    m = monthly_from_totals(_completed_totals(db, status))
+    m = monthly_from_totals(order_totals_of(db, status))
     return m.orderBy("month_start").select(
         month_label(F.col("month_start")).alias("month"), "revenue", "order_count"
     )
@@ -100,7 +103,7 @@ def grouped_thousands(c) -> F.Column:
 
 def monthly_revenue_series(db: ShopTables, status: str = "completed") -> DataFrame:
     """Chart data: monthly revenue with a typed ``month_start`` and a grouped label."""
-    m = monthly_from_totals(_completed_totals(db, status))
+    m = monthly_from_totals(order_totals_of(db, status))
     return m.orderBy("month_start").select(
         "month_start",
         month_label(F.col("month_start")).alias("month"),
@@ -113,7 +116,7 @@ def monthly_revenue_series(db: ShopTables, status: str = "completed") -> DataFra
 def order_totals(db: ShopTables, status: str | None = "completed") -> DataFrame:
     """Value of each order with ``status`` (all statuses if ``None``) that has sales lines."""
     return (
-        _completed_totals(db, status)
+        order_totals_of(db, status)
         .select("order_id", "order_total")
         .orderBy("order_id")
     )
@@ -121,7 +124,7 @@ def order_totals(db: ShopTables, status: str | None = "completed") -> DataFrame:
 
 def avg_order_value_ratio(db: ShopTables) -> DataFrame:
     """Sum of completed order totals over their number, as a true division."""
-    t = _completed_totals(db, "completed")
+    t = order_totals_of(db, "completed")
     return t.agg(
         (F.sum("order_total").cast("double") / F.count("order_total")).alias(
             "avg_revenue_completed"
@@ -131,7 +134,7 @@ def avg_order_value_ratio(db: ShopTables) -> DataFrame:
 
 def avg_order_value_completed(db: ShopTables) -> DataFrame:
     """Mean completed order total, unrounded."""
-    t = _completed_totals(db, "completed")
+    t = order_totals_of(db, "completed")
     return t.agg(
         (F.sum("order_total").cast("double") / F.count("order_total")).alias(
             "avg_revenue_completed"
@@ -141,7 +144,7 @@ def avg_order_value_completed(db: ShopTables) -> DataFrame:
 
 def avg_order_value_all(db: ShopTables) -> DataFrame:
     """Mean order total over every status, rounded half away from zero to a whole unit."""
-    t = _completed_totals(db, None)
+    t = order_totals_of(db, None)
     mean = round_div(F.sum("order_total"), F.count("order_total"))
     return t.agg(mean.cast("long").alias("avg_revenue_full"))
 
@@ -172,7 +175,7 @@ def revenue_by_category_month(db: ShopTables, status: str = "completed") -> Data
 
 def month_over_month_revenue_growth(db: ShopTables, status: str = "completed") -> DataFrame:
     """Monthly revenue beside the previous calendar month's and the relative change."""
-    m = monthly_from_totals(_completed_totals(db, status))
+    m = monthly_from_totals(order_totals_of(db, status))
     prev = m.select(
         F.add_months(F.col("month_start"), 1).alias("month_start"),
         F.col("revenue").alias("prev_revenue"),
@@ -199,7 +202,7 @@ def cumulative_revenue_by_month(db: ShopTables, status: str = "completed") -> Da
 
     One row per month with sales: the window runs over calendar months, a bounded set.
     """
-    m = monthly_from_totals(_completed_totals(db, status))
+    m = monthly_from_totals(order_totals_of(db, status))
     w = Window.orderBy("month_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         m.withColumn("cumulative_revenue", F.sum("revenue").over(w))
@@ -215,7 +218,7 @@ def reconcile_revenue_totals(db: ShopTables) -> DataFrame:
     ``order_months`` sums monthly order counts, ``orders`` counts order totals;
     ``consistent`` holds when the two sums are equal and ``order_months >= orders``.
     """
-    totals = _completed_totals(db, "completed")
+    totals = order_totals_of(db, "completed")
     monthly = monthly_from_totals(totals).agg(
         F.sum("revenue").alias("monthly_sum"), F.sum("order_count").alias("order_months")
     )
@@ -240,7 +243,7 @@ def revenue_by_weekday(db: ShopTables, status: str = "completed") -> DataFrame:
     """Revenue and orders per day of the week, 1 for Monday to 7 for Sunday."""
     weekday = (F.weekday("order_date") + 1).alias("weekday")
     return (
-        _completed_totals(db, status)
+        order_totals_of(db, status)
         .groupBy(weekday)
         .agg(F.sum("order_total").alias("revenue"), F.count(F.lit(1)).alias("order_count"))
         .orderBy("weekday")

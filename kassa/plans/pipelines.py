@@ -15,10 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kassa import schemas
-from kassa.functions.cleaning import clean_orders, collapse_unique
-from kassa.operators import catalog, constraints, status_feed
+from kassa.functions.cleaning import clean_customers, clean_orders, collapse_unique
+from kassa.functions.hot_keys import hot_values, spread_join
+from kassa.operators import catalog, constraints, prices, sales, status_feed
 from kassa.session import ensure_checkpoint_dir, fresh_output_dir
 from kassa.sources import tables as src
+from kassa.sources.staging import stage
 
 
 class KeyViolation(RuntimeError):
@@ -44,12 +46,62 @@ def build_catalog_from_pages(
     """
     output = output or fresh_output_dir(spark, "catalog")
     pages = src.scan_table(spark, location, "catalog_pages")
-    products, skipped = catalog.build_product_catalog(pages, on_error=on_error)
+    cards = stage(catalog.read_cards(pages), "catalog-cards")
+    products, skipped = catalog.catalog_of_cards(cards, on_error=on_error)
     products.write.mode("overwrite").parquet(os.path.join(output, "products"))
     skipped.write.mode("overwrite").parquet(os.path.join(output, "skipped_cards"))
     return spark.read.schema(schemas.PRODUCTS).parquet(os.path.join(output, "products"))
 
 
+def update_catalog_from_pages(
+    spark: SparkSession, location: str, output: str | None = None, products_path: str | None = None
+) -> DataFrame:
+    """Bring the product catalog up to date from the dated pages in ``listing_snapshots``.
+
+    Starts from the products at ``products_path`` when given (a previous output) or from the stored
+    ``catalog_products``. Replaces ``<output>/products``, which may be the table at
+    ``products_path``, and ``<output>/skipped_cards`` (page, position and reason of every card
+    without a title or a price). A rerun with the same pages changes nothing. Returns the written
+    products.
+    """
+    output = output or fresh_output_dir(spark, "catalog-update")
+    if products_path:
+        products = src.read_table(spark, products_path, schemas.PRODUCTS)
+    else:
+        products = src.scan_table(spark, location, "catalog_products")
+    snapshots = src.read_table(spark, src.table_path(location, "listing_snapshots"), schemas.SNAPSHOTS)
+    cards = stage(catalog.read_snapshot_cards(snapshots), "snapshot-cards")
+    skipped = cards.where(F.col("reason").isNotNull()).select(F.col("page_no").alias("page_id"), "card_no", "reason")
+    _replace(spark, {"products": catalog.update_product_catalog(products, cards), "skipped_cards": skipped}, output)
+    return spark.read.schema(schemas.PRODUCTS).parquet(os.path.join(output, "products"))
+
+
+def _replace(spark: SparkSession, results: dict[str, DataFrame], output: str) -> None:
+    """Write ``results`` over the tables of these names under ``output``, which they may be read from.
+
+    All are complete in the shared folder before anything is replaced, and stay there, so an
+    interrupted replacement loses nothing.
+    """
+    complete = {name: stage(rows, f"{name}-version") for name, rows in results.items()}
+    for name, rows in complete.items():
+        rows.write.mode("overwrite").parquet(os.path.join(output, name))
+
+
+# ---------------------------------------------------------------- priced sales
+
+
+def record_sale_prices(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Store every sales line with the price of its order day in ``<output>/sale_prices``, so that
+    later price changes never rewrite past revenue. Replaces any earlier table and returns it."""
+    output = output or fresh_output_dir(spark, "sale-prices")
+    db = src.load_shop_tables_raw(spark, location, ("catalog_products", "shop_orders", "order_lines"))
+    journal = src.read_table(spark, src.table_path(location, "price_changes"), schemas.PRICE_CHANGES)
+    path = os.path.join(output, "sale_prices")
+    rows = prices.sales_at_sale_price(db, journal)
+    rows.write.mode("overwrite").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 # ---------------------------------------------------------------- clean load
 
 
@@ -90,7 +142,9 @@ def load_shop_tables(spark: SparkSession, location: str, output: str | None = No
 
     orders0, bad_orders0 = _quarantine_unique(db.orders, "id", "shop_orders.id")
     cust_ids = customers.select(F.col("id").alias("customer_id"))
-    orphan = orders0.where(F.col("customer_id").isNotNull()).join(cust_ids, "customer_id", "left_anti")
+    hot = hot_values(db.orders, ["customer_id"]) | hot_values(db.lines, ["order_id", "product_id"])
+    placed = orders0.where(F.col("customer_id").isNotNull())
+    orphan = spread_join(placed, cust_ids, ["customer_id"], hot, ["id"], "left_anti")
     orders = orders0.join(orphan.select("id"), "id", "left_anti")
     bad_orders = bad_orders0.unionByName(
         orphan.select(*db.orders.columns).withColumn("violation", F.lit("shop_orders.customer_id"))
@@ -98,17 +152,14 @@ def load_shop_tables(spark: SparkSession, location: str, output: str | None = No
 
     order_ids = orders.select(F.col("id").alias("order_id"))
     product_ids = products.select(F.col("id").alias("product_id"))
-    known_order = db.lines.join(order_ids, "order_id", "left_semi")
-    bad_line_order = db.lines.join(order_ids, "order_id", "left_anti").withColumn(
-        "violation", F.lit("order_lines.order_id")
-    )
-    lines = known_order.where(F.col("product_id").isNull()).unionByName(
-        known_order.join(product_ids, "product_id", "left_semi")
-    )
+    # Lines of a hot order are dealt by their product, lines of a hot product by their order.
+    of_orders = lambda how: spread_join(db.lines, order_ids, ["order_id"], hot, ["product_id", "quantity"], how)
+    known_order = of_orders("left_semi")
+    of_products = lambda how: spread_join(known_order, product_ids, ["product_id"], hot, ["order_id"], how)
+    bad_line_order = of_orders("left_anti").withColumn("violation", F.lit("order_lines.order_id"))
+    lines = known_order.where(F.col("product_id").isNull()).unionByName(of_products("left_semi"))
     bad_line_product = (
-        known_order.where(F.col("product_id").isNotNull())
-        .join(product_ids, "product_id", "left_anti")
-        .withColumn("violation", F.lit("order_lines.product_id"))
+        of_products("left_anti").where(F.col("product_id").isNotNull()).withColumn("violation", F.lit("order_lines.product_id"))
     )
     bad_lines = bad_line_order.unionByName(bad_line_product)
 
@@ -158,13 +209,7 @@ def apply_order_status_changes(
     orders = clean_orders(base)
     merged = status_feed.current_orders(orders, changes)
     unknown = status_feed.unknown_order_changes(orders, changes).dropDuplicates(["change_id"])
-    version = fresh_output_dir(spark, "status-merge-version")
-    results = {"orders": merged, "quarantine": unknown}
-    for name, rows in results.items():
-        rows.write.parquet(os.path.join(version, name))
-    for name, rows in results.items():
-        complete = spark.read.schema(rows.schema).parquet(os.path.join(version, name))
-        complete.write.mode("overwrite").parquet(os.path.join(output, name))
+    _replace(spark, {"orders": merged, "quarantine": unknown}, output)
     target = os.path.join(output, "orders")
     return spark.read.schema(schemas.ORDERS).parquet(target)
 
@@ -197,15 +242,42 @@ def sales_report_builders(as_of):
     }
 
 
+def summarised(db: src.ShopTables) -> src.ShopTables:
+    """Stored copies of the tables that reports need, with a summary of orders and lines.
+
+    Reads each table of ``db`` once. Lines are summed per order and product first, so neither a hot
+    order nor a hot product brings all its lines into one task.
+    """
+    customers = stage(clean_customers(db.customers), "report-customers")
+    products = stage(db.products, "report-products")
+    all_orders = stage(db.orders, "report-all-orders")
+    orders = stage(clean_orders(all_orders), "report-orders")
+    units = F.sum("quantity").alias("quantity")
+    sold = stage(db.lines.groupBy("order_id", "product_id").agg(units), "report-lines")
+    price = products.select(F.col("id").alias("product_id"), "price")
+    priced = spread_join(sold, price, ["product_id"], hot_values(sold, ["product_id"]), ["order_id"])
+    of_order = orders.select(F.col("id").alias("order_id"), "customer_id", "order_date", "status")
+    priced = priced.withColumn("amount", F.col("quantity") * F.col("price")).join(of_order, "order_id", "left")
+    priced = stage(priced, "report-priced-orders")
+    totals = sales.order_totals_from(priced.where(F.col("order_date").isNotNull()))
+    by_product = priced.groupBy("product_id", "status").agg(units, F.sum("amount").alias("revenue"))
+    summary = src.SalesSummary(orders, stage(totals, "report-totals"), stage(by_product, "report-products-sold"))
+    return src.ShopTables(customers=customers, products=products, orders=all_orders, summary=summary)
+
+
 def publish_sales_reports(
     spark: SparkSession, location: str, output: str | None = None, as_of="2026-01-01"
 ) -> DataFrame:
-    """Run the standard sales reports over one load of the shop tables and write each to
-    ``<output>/<report_name>`` (overwrite). Returns ``report_name, row_count``."""
+    """Run the standard sales reports and write each to ``<output>/<report_name>`` (overwrite).
+
+    Every shop table is read once; all reports share the priced orders computed from it. Returns
+    ``report_name, row_count``.
+    """
     output = output or fresh_output_dir(spark, "reports")
     db = src.load_shop_tables_raw(
         spark, location, ("shop_customers", "catalog_products", "shop_orders", "order_lines")
     )
+    db = summarised(db)
     counts = []
     for name, build in sales_report_builders(as_of).items():
         path = os.path.join(output, name)

@@ -452,3 +452,30 @@ def replace_tables(spark: SparkSession, location: str) -> DataFrame:
     """Copies of the four shop tables in a new shared folder, with their row counts."""
     db = _db(spark, location, "shop_customers", *_SALES)
     return src.replace_tables(db.named(), fresh_output_dir(spark, "tables"))
+
+
+def generate_orders(spark: SparkSession, location: str) -> DataFrame:
+    """Five orders on average for each stored customer (seed 0)."""
+    customers_df = _db(spark, location, "shop_customers").customers
+    return generate.generate_orders_for(customers_df, per_customer=5, seed=0, as_of=REPORT_AS_OF)
+
+
+def record_sale_prices(spark: SparkSession, location: str) -> DataFrame:
+    from kassa.plans import pipelines
+
+    return pipelines.record_sale_prices(spark, location)
+
+
+def price_change_effect(spark: SparkSession, location: str) -> DataFrame:
+    return prices.price_change_effect(_db(spark, location, *_SALES), _price_journal(spark, location))
+
+
+def update_catalog_from_pages(spark: SparkSession, location: str) -> DataFrame:
+    from kassa.plans import pipelines
+
+    return pipelines.update_catalog_from_pages(spark, location)
+
+
+def catalog_price_changes(spark: SparkSession, location: str) -> DataFrame:
+    snapshots = src.read_table(spark, src.table_path(location, "listing_snapshots"), schemas.SNAPSHOTS)
+    return catalog.catalog_price_changes(_db(spark, location, "catalog_products").products, catalog.read_snapshot_cards(snapshots))

@@ -76,6 +76,16 @@ PRICE_CHANGES = StructType(
     ]
 )
 
+SNAPSHOTS = StructType(
+    [
+        StructField("page_id", LongType()),
+        StructField("saved_on", DateType()),
+        StructField("html", StringType()),
+        StructField("category", StringType()),
+        StructField("separator", StringType()),
+    ]
+)
+
 # Stored table name -> declared schema.
 SHOP_TABLES = {
     "shop_customers": CUSTOMERS,

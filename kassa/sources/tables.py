@@ -8,7 +8,7 @@ column types disagree fails the job instead of being cast silently.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,11 +51,26 @@ def scan_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     return read_table(spark, table_path(location, name), schemas.SHOP_TABLES[name])
 
 
+@dataclass(frozen=True)
+class SalesSummary:
+    """What many reports need of orders and lines, computed and stored once.
+
+    ``orders`` are the cleaned orders. ``totals`` has a row per order with sales lines.
+    ``products`` has ``quantity`` and ``revenue`` per catalog product and order status, with a null
+    status for lines of unknown orders.
+    """
+
+    orders: DataFrame
+    totals: DataFrame
+    products: DataFrame
+
+
 @dataclass(frozen=True)
 class ShopTables:
     """The shop's tables as lazy DataFrames, each with its declared schema.
 
-    Fields are the stored tables; ``None`` marks a table that was not loaded.
+    Fields are the stored tables; ``None`` marks a table that was not loaded. Reports read the
+    ``summary`` where there is one, and the same from the tables otherwise.
     """
 
     customers: DataFrame | None = None
@@ -64,14 +79,15 @@ class ShopTables:
     lines: DataFrame | None = None
     changes: DataFrame | None = None
     pages: DataFrame | None = None
+    summary: SalesSummary | None = None
 
     def named(self) -> dict[str, DataFrame]:
         """Loaded tables under their stored names."""
         out = {}
-        for f in fields(self):
-            df = getattr(self, f.name)
+        for field, name in FIELD_TO_TABLE.items():
+            df = getattr(self, field)
             if df is not None:
-                out[FIELD_TO_TABLE[f.name]] = df
+                out[name] = df
         return out
 
 
