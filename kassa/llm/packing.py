@@ -98,10 +98,17 @@ def word_encoder(specification: str) -> WordEncoder:
     return _encoders[key]
 
 
-def tokenise(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
-    """``docs`` (id, text, source) with ``ids`` (little-endian unsigned 32-bit) instead of the
-    text, and their number ``n``."""
-    specification = Path(tokenizer_file).read_text(encoding="utf-8")
+def id_type(specification: str, end_id: int) -> str:
+    """The smaller type that holds all ids of the tokenizer: half the bytes to store and to send."""
+    from tokenizers import Tokenizer
+
+    ids = Tokenizer.from_str(specification).get_vocab().values()
+    return "<u2" if max(end_id, *ids) < 1 << 16 else "<u4"
+
+
+def tokenise(docs: DataFrame, specification: str, end_id: int, kept_as: str) -> DataFrame:
+    """``docs`` (id, text, source) with ``ids`` (of type ``kept_as``) instead of the text, and their
+    number ``n``."""
     end = np.array([end_id], "<u4").tobytes()
     schema = T.StructType(
         [docs.schema[0], docs.schema[2], T.StructField("ids", T.BinaryType()), T.StructField("n", T.LongType())]
@@ -110,8 +117,9 @@ def tokenise(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = word_encoder(specification).encode
         for batch in batches:
-            ids = [encode(text or "") + end for text in batch.column(1).to_pylist()]
-            n = np.array([len(x) // 4 for x in ids], np.int64)
+            ids = [np.frombuffer(encode(text or "") + end, "<u4").astype(kept_as) for text in batch.column(1).to_pylist()]
+            n = np.array([len(x) for x in ids], np.int64)
+            ids = [x.tobytes() for x in ids]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(2), pa.array(ids, pa.binary()), pa.array(n)], names=schema.names
             )
@@ -165,9 +173,10 @@ def pack(
     texts = docs.select(
         F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.coalesce(source_col, F.lit("")).alias("source")
     )
-    tokens = store(
-        tokenise(texts, tokenizer_file, packing.end_id).withColumn("row", F.monotonically_increasing_id()), "pack-tokens"
-    )
+    specification = Path(tokenizer_file).read_text(encoding="utf-8")
+    kept_as = id_type(specification, packing.end_id)
+    tokens = tokenise(texts, specification, packing.end_id, kept_as)
+    tokens = store(tokens.withColumn("row", F.monotonically_increasing_id()), "pack-tokens")
     total = tokens.agg(F.sum("n")).first()[0] or 0
     bucket = F.pmod(F.xxhash64("row"), F.lit(total // packing.bucket_tokens + 1)).alias("bucket")
     held = store(tokens.groupBy(bucket, "source").agg(F.sum("n").alias("tokens")), "pack-totals")
@@ -204,8 +213,8 @@ def pack(
         place = np.searchsorted(begins, cuts, side="right") - 1
         sequence = np.searchsorted(sequences, cuts, side="right") - 1
         doc, start = order[place], cuts - begins[place]
-        ids = rows["ids"].to_pylist()
-        pieces = [ids[d][4 * s : 4 * (s + m)] for d, s, m in zip(doc.tolist(), start.tolist(), length.tolist())]
+        ids = [np.frombuffer(x, kept_as) for x in rows["ids"].to_pylist()]
+        pieces = [ids[d][s : s + m].astype("<u4").tobytes() for d, s, m in zip(doc.tolist(), start.tolist(), length.tolist())]
         first = rows["bucket"][0].as_py() << 32
         return pa.table(
             {
