@@ -5,8 +5,8 @@ its pieces stand in bytes. These spans are coarse: tokens within one character s
 byte pieces before the last of a character have an empty one. There the decoded bytes of each token
 give the exact cut, counted from the last clean one.
 
-Neither tokenizer joins a space with what stands before it, so texts are cut there and every
-distinct section is aligned once per worker.
+Neither tokenizer joins a space with what stands before it, nor a letter with the mark after it, so
+texts are cut there and every distinct section is aligned once per worker.
 """
 
 from __future__ import annotations
@@ -14,10 +14,12 @@ from __future__ import annotations
 import re
 from array import array
 from collections.abc import Iterable, Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,11 +28,14 @@ from kassa.llm.storage import store
 from kassa.llm.words import BEGINS_CHAR
 
 SPACE = "▁"
-# Before each space that follows anything but white space and does not end the text.
-_SECTION = re.compile(r" (?<=\S )(?!\Z)")
+MARKS = ".,;:!?"
+LETTERS = "0-9A-Za-zÀ-ÖØ-öø-ɏ"
+# Before each space that follows anything but white space and does not end the text, and between a
+# Latin letter or digit and a mark.
+_CUT = re.compile(rf"(?<=\S)(?= (?!\Z))|(?<=[{LETTERS}])(?=[{MARKS}])")
 # Sections whose alignment a worker remembers.
-MOST_SECTIONS = 200_000
-# Characters of text aligned together.
+MOST_SECTIONS = 300_000
+# Bytes of text aligned together.
 TOGETHER = 1 << 20
 # Distinct links of the documents that one task scores.
 BLOCK_LINKS = 2_000_000
@@ -71,13 +76,14 @@ class Aligner(dict):
         self.b = SentencePieceProcessor(model_proto=model)
         pieces = range(self.b.get_piece_size())
         written = [self.b.id_to_piece(k) for k in pieces]
-        if any(SPACE in piece.lstrip(SPACE) for piece in written):
-            raise ValueError("pieces must not reach over the start of a word")
+        if any(SPACE in piece.lstrip(SPACE) or not self.b.is_byte(k) and _CUT.search(piece) for k, piece in zip(pieces, written)):
+            raise ValueError("pieces must not reach over the start or end of a word")
         self.b_bytes = [
             bytes([int(piece[3:-1], 16)]) if self.b.is_byte(k) else piece.replace(SPACE, " ").encode()
             for k, piece in zip(pieces, written)
         ]
         self.a_sizes, self.b_sizes = (np.array([len(x) for x in table]) for table in (self.a_bytes, self.b_bytes))
+        self.names = list(map(str, range(max(len(self.a_bytes), len(self.b_bytes)))))
         self.clear()
 
     def clear(self) -> None:
@@ -89,28 +95,32 @@ class Aligner(dict):
         self.links_end = array("q", [0])
 
     def learn(self, sections: Iterable[str]) -> None:
-        """Align the ``sections`` that are not known yet; each stands after a space."""
+        """Align the ``sections`` that are not known yet."""
         new = [x for x in dict.fromkeys(sections) if x not in self]
         # White space at the end, or the model's own mark for it, would run into the next section.
         open_ended = [x for x in new if x[-1].isspace() or SPACE in x]
         alone = set(open_ended)
-        for run in [[x for x in new if x not in alone], *([x] for x in open_ended)]:
-            if run:
-                self._align(run)
+        run = [x for x in new if x not in alone]
+        # What begins with a mark must follow a letter.
+        words, marked = ([x for x in run if (x[0] == " ") == word] for word in (True, False))
+        runs = [words + [x for mark in marked for x in (" a", mark)]]
+        runs += [[x] if x[0] == " " else [" a", x] for x in open_ended]
+        for run in filter(None, runs):
+            self._align(run)
 
     def _align(self, run: list[str]) -> None:
-        text = " " + " ".join(run)
+        text = "".join(run)
         raw = text.encode()
-        section_ends = np.cumsum([len(x.encode()) + 1 for x in run])
+        section_ends = np.cumsum([len(x.encode()) for x in run])
         encoding = self.a.encode(text, add_special_tokens=False)
         a = np.array(encoding.ids, np.int64)
-        spans = np.array(encoding.offsets, np.int64).reshape(-1, 2)
+        spans = np.fromiter(chain.from_iterable(encoding.offsets), np.int64, 2 * len(a)).reshape(-1, 2)
         byte_of_char = np.append(np.flatnonzero(BEGINS_CHAR[np.frombuffer(raw, np.uint8)]), len(raw))
         clean = np.append(spans[1:, 0] >= spans[:-1, 1], True)
         a_ends = _cuts(byte_of_char[spans[:, 1]], clean, self.a_sizes[a])
         # The model puts the first space before the text itself.
         pieces = self.b.encode(text[1:], return_type="proto").pieces
-        b, begin, end = np.array([(p.id, p.begin, p.end) for p in pieces], np.int64).reshape(-1, 3).T
+        b, begin, end = (np.array(x, np.int64) for x in ([p.id for p in pieces], [p.begin for p in pieces], [p.end for p in pieces]))
         b_ends = _cuts(end + 1, end > begin, self.b_sizes[b])
 
         a_cut, b_cut = (np.searchsorted(ends, section_ends, side="right") for ends in (a_ends, b_ends))
@@ -120,23 +130,26 @@ class Aligner(dict):
             for k, section in enumerate(run):
                 for table, ids, cut in ((self.a_bytes, a, a_cut), (self.b_bytes, b, b_cut)):
                     own = ids[cut[k - 1] if k else 0 : cut[k]].tolist()
-                    same[k] &= b"".join(map(table.__getitem__, own)) == f" {section}".encode()
+                    same[k] &= b"".join(map(table.__getitem__, own)) == section.encode()
 
-        shared = np.intersect1d(a_ends, b_ends)
+        ends_a, ends_b = np.zeros((2, len(raw) + 1), bool)
+        ends_a[np.minimum(a_ends, len(raw))] = True
+        ends_b[np.minimum(b_ends, len(raw))] = True
+        shared = np.flatnonzero(ends_a & ends_b)
         written = []
         for ids, ends in ((a, a_ends), (b, b_ends)):
-            names = list(map(str, ids.tolist()))
-            cut = [0, *np.searchsorted(ends, shared, side="right").tolist()]
-            written.append([",".join(names[i:j]) for i, j in zip(cut, cut[1:])])
+            names = list(map(self.names.__getitem__, ids.tolist()))
+            cut = np.searchsorted(ends, shared, side="right").tolist()
+            written.append([names[i] if j - i == 1 else ",".join(names[i:j]) for i, j in zip([0, *cut], cut)])
         groups = list(map("|".join, zip(*written)))
         group_cut = np.searchsorted(shared, section_ends, side="right")
         # Between two neighbouring cuts of either kind lies the overlap of one pair.
-        cuts = np.union1d(a_ends, b_ends)
+        cuts = np.flatnonzero(ends_a | ends_b)
         in_a, in_b = (np.minimum(np.searchsorted(ends, cuts), len(ends) - 1) for ends in (a_ends, b_ends))
         link_cut = np.searchsorted(cuts, section_ends, side="right")
         counts = np.stack([np.diff(x, prepend=0) for x in (a_cut, b_cut, group_cut, link_cut)] + [~same], axis=1)
 
-        self.update(zip(run, range(len(self), len(self) + len(run))))
+        self.update(zip(run, range(len(self.groups), len(self.groups) + len(run))))
         self.groups.extend(";".join(groups[i:j]) for i, j in zip([0, *group_cut.tolist()], group_cut.tolist()))
         self.counts.frombytes(counts.astype(np.int64).tobytes())
         self.links_end.frombytes((link_cut + len(self.links)).astype(np.int64).tobytes())
@@ -145,15 +158,12 @@ class Aligner(dict):
     def align(self, texts: list[str]) -> Iterator[tuple[list[int], str, np.ndarray, np.ndarray]]:
         """Per text: tokens of both kinds, groups and links; the groups themselves; and the distinct
         links with how often each occurs."""
-        if len(self) > MOST_SECTIONS:
+        if len(self.groups) > MOST_SECTIONS:
             self.clear()
         sections = []
         for text in texts:
-            own = _SECTION.split(" " + text) if text else []
-            if own:
-                own[0] = own[0][1:]
-            sections.append(own)
-        self.learn(x for own in sections for x in own)
+            sections.append(_CUT.split(" " + text) if text else [])
+        self.learn(chain.from_iterable(sections))
         counts = np.frombuffer(self.counts, np.int64).reshape(-1, 5)
         links, ends = np.frombuffer(self.links, np.int64), np.frombuffer(self.links_end, np.int64)
         none = np.empty(0, np.int64)
@@ -201,7 +211,7 @@ def align_tokens(
         aligner = _aligner(specification, model)
         block, held = None, BLOCK_LINKS
         for whole in batches:
-            upto = np.cumsum([len(text or "") + 1 for text in whole.column(1).to_pylist()])
+            upto = np.cumsum(pc.fill_null(pc.binary_length(whole.column(1)), 0).to_numpy().astype(np.int64) + 1)
             cuts = np.flatnonzero(np.diff(upto // TOGETHER, append=-1)) + 1
             for begin, end in zip([0, *cuts.tolist()], cuts.tolist()):
                 batch = whole.slice(begin, end - begin)
