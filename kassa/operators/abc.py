@@ -2,9 +2,8 @@
 
 Revenue counts every order line of a catalog product, whatever its order (orders are not
 read), and unsold products get 0. The running share uses a RANGE ordering by revenue:
-products with equal revenue share one cumulative value. Running sums are computed with
-``kassa.functions.running.running_totals``, so no step orders the whole catalog in one
-task.
+products with equal revenue share one cumulative value. Running sums are computed range by
+range, so no step orders the whole catalog, or all unsold products, in one task.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 
 from kassa.functions.arith import round_div
 from kassa.operators.sales import priced_lines
-from kassa.functions.running import running_totals
+from kassa.functions.ordering import totals_from_greatest
 from kassa.sources.tables import ShopTables
 
 
@@ -52,7 +51,7 @@ def abc_rounded(rev: DataFrame, bounds: tuple[int, int] = (80, 95)) -> DataFrame
     t = _with_total(rev, [])
     bp = F.coalesce(round_div(F.col("revenue").cast("decimal(38,0)") * 10000, F.col("_total")), F.lit(0)).cast("long")
     t = t.withColumn("_bp", bp)
-    c = running_totals(t, "revenue", ["_bp"], suffix="_cum")
+    c = totals_from_greatest(t, "revenue", "_bp", "product_id", "_bp_cum")
     cum = F.col("_bp_cum")
     cls = F.when(cum <= bounds[0] * 100, "A").when(cum <= bounds[1] * 100, "B").otherwise("C")
     return c.select(
@@ -71,7 +70,7 @@ def abc_exact(rev: DataFrame, bounds: tuple[int, int] = (80, 95), group_by: list
     100 with the bounds times the total, in integers. Optionally within ``group_by``."""
     group_by = list(group_by or [])
     t = _with_total(rev, group_by)
-    c = running_totals(t, "revenue", ["revenue"], group_by=group_by, suffix="_cum")
+    c = totals_from_greatest(t, "revenue", "revenue", "product_id", "revenue_cum", group_by)
     cum = F.col("revenue_cum").cast("decimal(38,0)")
     total = F.col("_total").cast("decimal(38,0)")
     zero = F.col("_total") == 0

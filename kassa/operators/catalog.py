@@ -211,7 +211,7 @@ def catalog_price_changes(products: DataFrame, cards: DataFrame) -> DataFrame:
 
 def unsold_products(db: ShopTables) -> DataFrame:
     """Catalog products that appear on no order line, whatever the line's order."""
-    sold = db.lines.select(F.col("product_id").alias("id")).where(F.col("id").isNotNull())
+    sold = db.lines.select(F.col("product_id").alias("id")).where(F.col("id").isNotNull()).distinct()
     return (
         db.products.join(sold, "id", "left_anti")
         .select(F.col("id").alias("product_id"), "name", "category", "price")

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from kassa import schemas
 from kassa.functions.hot_keys import hot_values, spread_join
 from kassa.functions.html_cards import find_cards
-from kassa.functions.ordering import number_rows
+from kassa.functions.cleaning import clean_orders
+from kassa.functions.ordering import number_rows, totals_from_greatest
 from kassa.operators import generate, prices
 from kassa.plans import pipelines, reports
 from kassa.sources.jdbc import copy_tables_to_database, read_jdbc, write_jdbc
-from kassa.sources.tables import load_shop_tables_raw
+from kassa.sources.tables import load_shop_tables_raw, preview_table, run_sql
 
 SHOP = ("shop_customers", "catalog_products", "shop_orders", "order_lines")
 
@@ -266,3 +267,58 @@ def test_skewed_ids_are_read_in_slices_of_similar_size(spark, database):
     assert sum(sizes) == len(ids) and len(sizes) == 8 and max(sizes) < 1.5 * len(ids) / 8
     for n in (1, 3):
         assert rows(read_jdbc(spark, database[0], "skewed", database[1], "id", n)) == sorted(((k,) for k in ids), key=str)
+
+
+# ---------------------------------------------------------------- running totals, previews, generated databases
+
+
+@pytest.mark.parametrize("group", [[], ["g"]])
+def test_running_totals_with_ties_across_ranges(spark, group):
+    # Half of all values are 0, so they reach over several ranges.
+    rng = random.Random(4)
+    data = [(k, rng.choice("abc"), rng.choice([0, 0, rng.randrange(50)]), rng.randrange(9)) for k in range(3000)]
+    df = spark.createDataFrame(data, "id bigint, g string, v bigint, m bigint").repartition(6)
+    summed = totals_from_greatest(df, "v", "m", "id", "upto", group)
+    same = lambda a, b: not group or a[1] == b[1]
+    totals = {(g, v): sum(x[3] for x in data if same(x, (0, g)) and x[2] >= v) for _, g, v, _ in data}
+    assert rows(summed.select("id", "upto")) == sorted(((k, totals[g, v]) for k, g, v, _ in data), key=str)
+
+
+def test_preview_shows_the_first_rows_in_order(spark, odd_dir):
+    df = spark.read.parquet(f"{odd_dir}/shop_orders.parquet")
+    every = sorted((tuple(row) for row in df.collect()), key=lambda row: [(x is not None, x) if x is not None else (False, 0) for x in row])
+    assert [tuple(row) for row in preview_table(df, 25).collect()] == every[:25]
+    by_date = [row.order_date for row in preview_table(df, 5, order_by=["order_date", "id"]).collect()]
+    assert by_date == sorted(row[2] for row in every)[:5]
+
+
+def test_sql_runs_over_the_tables_with_bound_arguments(spark, odd_dir):
+    tables = {"shop_orders": spark.read.parquet(f"{odd_dir}/shop_orders.parquet")}
+    text = "SELECT status, count(*) AS n FROM shop_orders WHERE status <> :status GROUP BY status"
+    expected = Counter(row.status for row in tables["shop_orders"].collect())
+    for status in ("completed", "x' OR 'a' = 'a"):
+        assert dict(map(tuple, run_sql(spark, tables, text, {"status": status}).collect())) == {k: n for k, n in expected.items() if k != status}
+
+
+def test_a_generated_database_is_complete_reproducible_and_has_valid_keys(spark, sf0001, scratch):
+    pages = spark.read.parquet(f"{sf0001}/catalog_pages.parquet")
+    build = lambda out, seed: pipelines.build_shop_database(spark, pages, f"{scratch}/{out}", n_customers=30, n_orders=80, seed=seed, as_of="2026-01-01")
+    counts = dict(map(tuple, build("a", 3).collect()))
+    build("b", 3), build("c", 4)
+    stored = {name: [rows(spark.read.parquet(f"{scratch}/{out}/{name}")) for out in "abc"] for name in counts}
+    assert counts == {name: len(copies[0]) for name, copies in stored.items()}
+    assert all(copies[0] == copies[1] for copies in stored.values()) and stored["orders"][0] != stored["orders"][2]
+    customers, products, orders, items = (stored[name][0] for name in ("customers", "products", "orders", "order_items"))
+    assert sorted(row[0] for row in customers) == list(range(30)) and sorted(row[0] for row in orders) == list(range(80))
+    assert {row[1] for row in orders} <= set(range(30)) and {row[3] for row in orders} == {"completed", "cancelled", "processing"}
+    assert {row[0] for row in items} == set(range(80)) and {row[1] for row in items} <= {row[0] for row in products if row[0] < 50}
+    assert {row[2] for row in items} == {1, 2, 3} and max(Counter(row[0] for row in items).values()) <= 5
+
+
+def test_approximate_customers_by_month_are_close(spark, sf0001):
+    buyers = defaultdict(set)
+    for row in clean_orders(spark.read.parquet(f"{sf0001}/shop_orders.parquet")).collect():
+        buyers[row.order_date.strftime("%Y-%m")].add(row.customer_id)
+    found = {row[0]: row[1] for row in reports.approx_distinct_customers_by_month(spark, sf0001).collect()}
+    assert found.keys() == buyers.keys()
+    assert all(abs(found[month] - len(ids - {None})) <= 0.06 * len(ids) + 1 for month, ids in buyers.items())
