@@ -77,8 +77,12 @@ def identify_language(
     and ``text_lang``, the language that the text alone suggests.
 
     A page without text, declaration or address gets the commonest language of the rest. Null
-    columns are missing evidence. An empty table gives an empty result.
+    columns are missing evidence. Without any known language, all but the id is null. An empty table
+    gives an empty result.
     """
+    if not languages:
+        none = F.lit(None).cast("string")
+        return pages.select(id_col, none.alias("lang"), none.cast("double").alias("probability"), none.alias("text_lang"))
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"://([^/?#:]*)", 1))
     source = pages.select(
         F.col(id_col).alias("id"),

@@ -73,23 +73,21 @@ def document_quality(spark: SparkSession, location: str) -> DataFrame:
 
 def sentencepiece_round_trip(spark: SparkSession, location: str) -> DataFrame:
     """Per document: number of SentencePiece ids and chunks, a digest of the ids, and the digest
-    and equality of the text decoded from them."""
-    docs = table(spark, location, "documents").select("doc_id", "text")
+    and equality of the text decoded from them. Repeated and null ids give a row each."""
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256")
+    docs = table(spark, location, "documents").select(F.struct("doc_id", digest).alias("doc_id"), "text")
     model = vocabulary("piece_bpe_32k.model")
     encoded = store(encode(docs, model), "encoded-documents")
-    sizes = encoded.groupBy("doc_id").agg(
+    sizes = encoded.groupBy("row").agg(
+        F.first("doc_id").alias("doc"),
         F.sum(F.size("ids")).cast("long").alias("n_tokens"),
         F.count(F.lit(1)).alias("n_chunks"),
         # Order within the text counts through the chunk number.
         F.sum(F.xxhash64("chunk", "ids").cast("decimal(38,0)")).cast("string").alias("ids_digest"),
     )
-    texts = decode(encoded, model).select("doc_id", F.sha2("text", 256).alias("decoded_sha256"))
-    whole = docs.select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256"))
-    return (
-        sizes.join(texts, "doc_id")
-        .join(whole, "doc_id")
-        .select("doc_id", "n_tokens", "n_chunks", "ids_digest", "decoded_sha256", (F.col("decoded_sha256") == F.col("text_sha256")).alias("same_text"))
-    )
+    texts = decode(encoded, model).select("row", F.sha2("text", 256).alias("decoded_sha256"))
+    same = (F.col("decoded_sha256") == F.col("doc.text_sha256")).alias("same_text")
+    return sizes.join(texts, "row").select("doc.doc_id", "n_tokens", "n_chunks", "ids_digest", "decoded_sha256", same)
 
 
 def chat_digests(turns: DataFrame) -> DataFrame:
