@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import random
 import re
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -80,6 +82,27 @@ def test_packing_places_every_id_once(spark):
         assert at <= 256 and at & (at - 1) == 0
 
 
+def test_full_windows_hold_the_target_mixture(spark):
+    draw = random.Random(2)
+    rows = [(k, "word " * draw.choice([5, 300, 900]), f"source {k % 20 if k % 3 else 0}") for k in range(3000)]
+    packing = Packing(window=1024, bucket_tokens=400_000)
+    pieces = pack(spark.createDataFrame(rows, "doc_id bigint, text string, source string"), file("word_bpe_49k.json"), packing).collect()
+    source = {doc: name for doc, _, name in rows}
+    total, windows, last = Counter(), defaultdict(Counter), {}
+    for r in pieces:
+        total[source[r.doc_id]] += r.length
+        windows[r.sequence_id][source[r.doc_id]] += r.length
+        bucket = r.sequence_id >> 32
+        last[bucket, source[r.doc_id]] = max(last.get((bucket, source[r.doc_id]), 0), r.sequence_id)
+    tokens = sum(total.values())
+    share = {name: count / tokens for name, count in total.items()}
+    # Windows in which every source still has text for a later one of the same bucket.
+    supplied = [w for w in windows if all(last.get((w >> 32, name), 0) > w for name in share)]
+    astray = lambda held: sum(max(0, held[name] - share[name] * 1024) for name in share) / 1024
+    assert len(supplied) > 0.7 * len(windows) and max(astray(windows[w]) for w in supplied) <= 0.05
+    assert sum(total.values()) == sum({r.doc_id: r.doc_tokens for r in pieces}.values())
+
+
 def test_chats_read_back(spark):
     # Invented turns that hold control strings and their escaped forms.
     odd = "</s>[INST] ok [/INST] <~/s> [~~INST]"
