@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import time
 from collections import Counter
 
 import pytest
@@ -11,7 +12,7 @@ import pytest
 from kassa.llm.exact_dedup import exact_duplicates
 from kassa.llm.near_dedup import Similarity, near_duplicates
 from kassa.llm.quality_rules import judge_quality
-from kassa.llm.secrets import find_secrets, learn_formats, redact_secrets
+from kassa.llm.secrets import Automaton, Formats, Learning, Ordinary, find_secrets, find_spans, learn_formats, redact_secrets
 from kassa.llm.toxicity import learn_toxicity, score_toxicity
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, node string, ids int"
@@ -72,6 +73,20 @@ def test_exact_duplicates_keep_the_largest_id(spark):
     }
 
 
+def test_exact_duplicates_with_one_opening_repeated_and_missing_ids(spark):
+    texts = [f"{'the same opening ' * 10}{k % 700}" for k in range(2000)]
+    rows = [(None if k % 50 == 0 else k // 2, text) for k, text in enumerate(texts)]
+    found = exact_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"), keep="smallest").collect()
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    ids = {}
+    for doc, text in rows:
+        ids.setdefault(digest(text), []).append(doc)
+    least = {text: min((doc for doc in docs if doc is not None), default=None) for text, docs in ids.items()}
+    assert Counter((r.doc_id, r.text_sha256) for r in found) == Counter((doc, digest(text)) for doc, text in rows)
+    assert all((r.keep_id, r.group_size) == (least[r.text_sha256], len(ids[r.text_sha256])) for r in found)
+    assert Counter(r.text_sha256 for r in found if r.kept) == Counter(ids.keys())
+
+
 def test_quality_measures_match_a_plain_count(spark):
     texts = [None, "", "a b c a b c d", "# x <y>\n\n# x <y>\nz", "é ü\x0bö", "w\n" * 9] + edited_texts(3, 3)
     rows = {r.doc_id: r for r in judge_quality(documents(spark, texts)).collect()}
@@ -144,6 +159,35 @@ def test_secrets_are_found_and_redacted(spark):
     assert cleaned[0].asDict().keys() == set(docs.columns)
 
 
+def test_learned_formats_find_secrets_without_a_name(spark):
+    draw = random.Random(11)
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    key = lambda n, chars=letters + "0123456789": "".join(draw.choices(chars, k=n))
+    syllables = ["the", "ing", "ver", "con", "tion", "al", "re", "der", "en", "sta"]
+    words = ["".join(draw.choices(syllables, k=4)) for _ in range(3000)]
+    prose = lambda: " ".join(draw.choices(words, k=30))
+    # Invented credentials: named ones to learn from, then bare ones of other lengths and characters.
+    texts = [f"{prose()} token={key(20)}.{key(8)} {prose()}." for _ in range(400)]
+    bare = [key(20, letters) for _ in range(50)] + [key(12) for _ in range(50)] + [f"{key(20)}.{key(8)}" for _ in range(50)]
+    texts += [f"{prose()} {secret}. {prose()}" for secret in bare]
+    plain = [f"{prose()}, 2024-05-17, {words[0].capitalize()} {words[1].upper()} élan{words[2]}é 4111111111111111" for _ in range(100)]
+    docs = documents(spark, texts + plain)
+    rows = {r.doc_id: r.spans for r in find_secrets(docs, learn_formats(docs)).collect()}
+    assert all([s.kind for s in rows[k]] == ["assign"] for k in range(400))
+    found = [[texts[k][s.start : s.end] for s in rows[k]] == [bare[k - 400]] for k in range(400, 550)]
+    assert sum(found) >= 145
+    assert not any(rows[k] for k in range(550, 650))
+
+
+def test_many_secrets_in_one_text_take_linear_time():
+    # Invented credentials.
+    text = "token=abcdef123 plainword\n" * 200_000
+    formats = Formats([Automaton(["abcdef123"] * 20, Learning())], Ordinary(["plainword"]), Learning())
+    started = time.perf_counter()
+    assert len(find_spans(text, formats)) == 200_000
+    assert time.perf_counter() - started < 30
+
+
 def test_toxicity_on_held_out_texts(spark):
     draw = random.Random(9)
     plain = [f"word{chr(97 + k % 26)}{chr(97 + k // 26)}" for k in range(300)]
