@@ -3,7 +3,8 @@ association rules and co-purchase groups.
 
 A basket is the set of distinct catalog products on one order's lines. Frequent sets are
 mined with Spark's parallel FP-growth (``pyspark.ml.fpm.FPGrowth``), which grows
-conditional trees per item group instead of emitting every pair of every basket.
+conditional trees per item group; that suits sets on a given share of all baskets. Pairs on a
+few baskets are far too many for such trees and are counted in one aggregation instead.
 Co-purchase groups are connected components, found by iterated min-label propagation on
 DataFrames with periodic checkpoints.
 """
@@ -21,6 +22,9 @@ from kassa.operators.sales import sales_lines_from
 from kassa.session import ensure_checkpoint_dir
 from kassa.sources.tables import ShopTables
 
+# Items of a basket that are paired in one row.
+BLOCK = 256
+
 
 def baskets(db: ShopTables, status: str = "completed") -> DataFrame:
     """``order_id, items``: sorted distinct catalog products of each order with lines."""
@@ -91,17 +95,41 @@ def association_rules(
     )
 
 
+def item_pairs(b: DataFrame) -> DataFrame:
+    """``product_a, product_b``: every pair of items of every basket, smaller id first.
+
+    A basket has up to the square of its size in pairs. Large ones are therefore cut into blocks of
+    ``BLOCK`` items, and every two blocks are paired in a row of their own, dealt over all tasks.
+    """
+    small = (
+        b.where(F.size("items").between(2, BLOCK))
+        .select("items", F.posexplode("items").alias("place", "product_a"))
+        .select("product_a", F.explode(F.expr("slice(items, place + 2, size(items))")).alias("product_b"))
+    )
+    starts = F.sequence(F.lit(1), F.size("items"), F.lit(BLOCK))
+    blocks = (
+        b.where(F.size("items") > BLOCK)
+        .select("order_id", F.posexplode(F.transform(starts, lambda start: F.slice("items", start, BLOCK))).alias("block", "items"))
+    )
+    others = blocks.select("order_id", F.col("block").alias("other"), F.col("items").alias("others"))
+    across = blocks.join(others, "order_id").where("block <= other").repartition("order_id", "block", "other")
+    large = (
+        across.select(F.explode("items").alias("product_a"), "others")
+        .select("product_a", F.explode("others").alias("product_b"))
+        .where("product_a < product_b")
+    )
+    return small.unionByName(large)
+
+
 def product_pair_cooccurrence(db: ShopTables, min_orders: int = 5) -> DataFrame:
     """Pairs of products together in at least ``min_orders`` completed baskets."""
-    b = baskets(db).select("items").cache()
-    spark = b.sparkSession
-    model, n = _fp_growth(b, min_orders)
-    if model is None:
-        return spark.createDataFrame([], "product_a bigint, product_b bigint, order_count bigint")
-    pairs = model.freqItemsets.where(F.size("items") == 2).select(
-        F.array_min("items").alias("product_a"), F.array_max("items").alias("product_b"), F.col("freq").cast("long").alias("order_count")
+    return (
+        item_pairs(baskets(db))
+        .groupBy("product_a", "product_b")
+        .agg(F.count(F.lit(1)).alias("order_count"))
+        .where(F.col("order_count") >= min_orders)
+        .orderBy(F.col("order_count").desc(), "product_a", "product_b")
     )
-    return pairs.orderBy(F.col("order_count").desc(), "product_a", "product_b")
 
 
 def connected_components(edges: DataFrame, checkpoint_every: int = 4) -> DataFrame:

@@ -8,6 +8,7 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from kassa.plans import reports
 
@@ -139,3 +140,18 @@ def test_heavy_products_bounds(spark, location):
         assert abs(c - exact[pid]) <= 0.001 * m
     counts = [r["line_count"] for r in rows]
     assert counts == sorted(counts, reverse=True)
+
+
+def test_pairs_of_large_baskets(spark):
+    """Five equal baskets of 300 products have 2^300 frequent sets, but only 44,850 pairs."""
+    from kassa import schemas
+    from kassa.operators.baskets import product_pair_cooccurrence
+    from kassa.sources.tables import ShopTables
+
+    products = spark.range(300).selectExpr("id", "'A' AS name", "'c' AS category", "10L AS price")
+    orders = spark.range(5).selectExpr("id", "1L AS customer_id", "DATE'2025-01-01' AS order_date", "'completed' AS status")
+    lines = orders.select(F.col("id").alias("order_id")).crossJoin(products.select(F.col("id").alias("product_id")))
+    lines = lines.withColumn("quantity", F.lit(1).cast("long")).select(*schemas.ORDER_LINES.names)
+    pairs = product_pair_cooccurrence(ShopTables(products=products, orders=orders, lines=lines))
+    got = [tuple(r) for r in pairs.collect()]
+    assert got == [(a, b, 5) for a, b in itertools.combinations(range(300), 2)]
