@@ -1,6 +1,6 @@
 """Catalog jobs: extracting products from saved listing pages, and catalog quality reports.
 
-Pages are parsed in Arrow-batched Python tasks (``mapInPandas``), one page at a time;
+Pages are parsed in Arrow-batched Python tasks (``mapInArrow``), one page at a time;
 everything after the raw card text is built-in Spark expressions. Dense product ids are
 assigned from per-page card counts and a distributed running total, so numbering never
 routes the catalog through one task.
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from typing import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,33 +26,43 @@ CARD_SCHEMA = (
 
 NBSP = "\u00a0"
 
+# Pages whose cards a task holds in Python at once.
+PAGES_AT_ONCE = 64
+
 
 class CatalogExtractionError(ValueError):
     """A card has no title or no parseable price and ``on_error='fail'`` was asked."""
 
 
-def _cards_of_pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        rows = []
-        for page_no, html, category, separator in zip(
-            pdf["page_no"], pdf["html"], pdf["category"], pdf["separator"]
-        ):
-            if html is None:
-                continue
-            for card_no, (raw_name, raw_price) in enumerate(find_cards(html)):
-                rows.append((page_no, card_no, category, separator, raw_name, raw_price))
-        yield pd.DataFrame(
-            rows,
-            columns=["page_no", "card_no", "category", "separator", "raw_name", "raw_price"],
-        ).astype({"page_no": "int64", "card_no": "int64"})
+def _cards_of_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, PAGES_AT_ONCE):
+            pages = batch.slice(start, PAGES_AT_ONCE)
+            place, card_no, raw_name, raw_price = [], [], [], []
+            for k, html in enumerate(pages.column("html")):
+                for n, (name, price) in enumerate(find_cards(html.as_py() or "")):
+                    place.append(k)
+                    card_no.append(n)
+                    raw_name.append(name)
+                    raw_price.append(price)
+            own = pages.select(["page_no", "category", "separator"]).take(pa.array(place, pa.int32()))
+            yield pa.RecordBatch.from_arrays(
+                [
+                    own.column("page_no"),
+                    pa.array(card_no, pa.int64()),
+                    own.column("category"),
+                    own.column("separator"),
+                    pa.array(raw_name, pa.string()),
+                    pa.array(raw_price, pa.string()),
+                ],
+                names=["page_no", "card_no", "category", "separator", "raw_name", "raw_price"],
+            )
 
 
 def extract_product_cards(pages: DataFrame) -> DataFrame:
     """One row per product card of every page, numbered 0.. per page in document order,
     with the raw text of its title and price element (null where missing)."""
-    return pages.select("page_no", "html", "category", "separator").mapInPandas(
-        _cards_of_pages, CARD_SCHEMA
-    )
+    return pages.select("page_no", "html", "category", "separator").mapInArrow(_cards_of_pages, CARD_SCHEMA)
 
 
 def product_name(raw_name, separator) -> F.Column:

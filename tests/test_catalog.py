@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -147,3 +148,13 @@ def test_pages_are_found_by_any_file_name(spark, scratch):
     )
     pages = read_catalog_pages(spark, manifest, scratch).orderBy("page_no").collect()
     assert [page.html for page in pages] == [f"<p>{name}</p>" for name in names]
+
+
+def test_pages_are_parsed_a_few_at_a_time():
+    pages = pa.RecordBatch.from_pydict(
+        {"page_no": list(range(200)), "html": [PAGE_MONITORS] * 199 + [None], "category": ["c"] * 200, "separator": [" ["] * 200}
+    )
+    found = list(catalog._cards_of_pages(iter([pages])))
+    assert max(len(set(part.column("page_no").to_pylist())) for part in found) <= catalog.PAGES_AT_ONCE
+    numbers = [(r["page_no"], r["card_no"]) for part in found for r in part.to_pylist()]
+    assert numbers == [(page, card) for page in range(199) for card in range(2)]
