@@ -119,10 +119,12 @@ def near_duplicate_products(
     # in Arrow batches with vectorised numpy, one row per (name, band) out.
     hashed = names.select("norm", F.transform("sh", lambda x: F.xxhash64(x)).alias("hs"))
     keyed = hashed.mapInPandas(_keyed_names(bands, rows), "norm string, band int, key bigint")
+    # Bands and shingles make many times the catalog's size, which the optimizer takes for theirs:
+    # merge joins keep it from broadcasting them.
     left = keyed.select(F.col("band"), F.col("key"), F.col("norm").alias("norm_a"))
     right = keyed.select(F.col("band"), F.col("key"), F.col("norm").alias("norm_b"))
     candidates = (
-        left.join(right, ["band", "key"])
+        left.join(right.hint("merge"), ["band", "key"])
         .where(F.col("norm_a") < F.col("norm_b"))
         .select("norm_a", "norm_b")
         .distinct()
@@ -130,8 +132,8 @@ def near_duplicate_products(
     sh_a = names.select(F.col("norm").alias("norm_a"), F.col("sh").alias("sh_a"))
     sh_b = names.select(F.col("norm").alias("norm_b"), F.col("sh").alias("sh_b"))
     similar = (
-        candidates.join(sh_a, "norm_a")
-        .join(sh_b, "norm_b")
+        candidates.join(sh_a.hint("merge"), "norm_a")
+        .join(sh_b.hint("merge"), "norm_b")
         .select("norm_a", "norm_b", jaccard(F.col("sh_a"), F.col("sh_b")).alias("similarity"))
         .where(F.col("similarity") >= F.lit(threshold))
     )

@@ -7,6 +7,7 @@ import math
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from kassa.operators.near_duplicates import near_duplicate_products, normalize_name, shingles
 from kassa.plans import reports
@@ -75,3 +76,10 @@ def test_normalisation_and_short_names(spark):
     one = df.select(normalize_name(df.name).alias("n"), shingles(normalize_name(df.name)).alias("s")).collect()
     assert one[0]["n"] == "acme x100 pro"
     assert one[3]["s"] == []
+
+
+def test_bands_are_not_broadcast(spark):
+    """The optimizer takes the bands and shingles of a small catalog for as small as the catalog."""
+    products = spark.range(50).select("id", F.format_string("name of %d", "id").alias("name"))
+    plan = near_duplicate_products(products)._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin [band" in plan and "BroadcastHashJoin [band" not in plan
