@@ -158,3 +158,15 @@ def test_pages_are_parsed_a_few_at_a_time():
     assert max(len(set(part.column("page_no").to_pylist())) for part in found) <= catalog.PAGES_AT_ONCE
     numbers = [(r["page_no"], r["card_no"]) for part in found for r in part.to_pylist()]
     assert numbers == [(page, card) for page in range(199) for card in range(2)]
+
+
+CARD_READERS = {
+    "price changes": lambda pages: catalog.latest_listings(catalog.read_cards(pages)),
+}
+
+
+@pytest.mark.parametrize("reader", CARD_READERS)
+def test_pages_reach_python_in_small_groups_and_once(spark, reader):
+    pages = spark.range(3).selectExpr("id AS page_no", "'<html></html>' AS html", "'c' AS category", "' [' AS separator")
+    plan = CARD_READERS[reader](pages)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BatchEvalPython") == 1 and "Arrow" not in plan
