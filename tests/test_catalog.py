@@ -162,6 +162,7 @@ def test_pages_are_parsed_a_few_at_a_time():
 
 CARD_READERS = {
     "price changes": lambda pages: catalog.latest_listings(catalog.read_cards(pages)),
+    "names": lambda pages: catalog.clean_product_names(catalog.extract_product_cards(pages)),
 }
 
 
