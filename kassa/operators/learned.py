@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from kassa.functions.dates import as_date
 from kassa.operators.near_duplicates import normalize_name, shingles
 from kassa.operators.sales import order_totals_from, priced_lines, sales_lines_from
+from kassa.sources.staging import stage
 
 
 def _name_terms(df: DataFrame, text_col: str) -> DataFrame:
@@ -249,6 +250,8 @@ RISK_INPUTS = ("lines", "units", "distinct_products", "order_total", "weekday",
 def cancellation_risk(features: DataFrame) -> DataFrame:
     """``order_id, cancel_probability`` for every order still processing, from a
     logistic regression trained on finished orders (completed or cancelled)."""
+    # Every step of the training and the scoring read them.
+    features = stage(features, "order-features")
     finished = features.where(F.col("status").isin("completed", "cancelled")).withColumn(
         "label", (F.col("status") == "cancelled").cast("double")
     )

@@ -141,3 +141,9 @@ def test_recommendations_with_ids_beyond_32_bits(spark):
     for c, ranks in per.items():
         fresh = len(products) - sum(1 for cc, _ in bought if cc == c)
         assert sorted(ranks) == list(range(1, min(2, fresh) + 1))
+
+
+def test_cancellation_risk_computes_its_inputs_once(spark, location):
+    """Scoring reads stored inputs instead of joining orders and lines again."""
+    plan = reports.cancellation_risk(spark, location)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Exchange" not in plan
