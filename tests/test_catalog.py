@@ -161,7 +161,7 @@ def test_pages_are_parsed_a_few_at_a_time():
 
 
 CARD_READERS = {
-    "price changes": lambda pages: catalog.latest_listings(catalog.read_cards(pages)),
+    "price changes": lambda pages: catalog.latest_listings(catalog.read_cards(pages).withColumn("saved_on", F.lit("2025-01-01"))),
     "catalog update": lambda pages: catalog.read_cards(pages),
     "prices": lambda pages: catalog.parse_product_prices(catalog.extract_product_cards(pages), on_error="drop"),
     "names": lambda pages: catalog.clean_product_names(catalog.extract_product_cards(pages)),
