@@ -28,8 +28,10 @@ from kassa.llm.storage import store
 SPACE = "▁"
 # Characters in a chunk.
 CHUNK = 1 << 14
-# Words whose ids a worker remembers.
-MOST_WORDS = 150_000
+# New words after which a worker forgets those that it has not met since as many before.
+MOST_WORDS = 100_000
+# Rows that a task holds in Python at once.
+ROWS_AT_ONCE = 256
 NEVER = -np.inf
 
 
@@ -48,7 +50,8 @@ class Pieces:
         self.longest = max(map(len, self.scores))
         self.bytes = [self._bytes(k) for k in range(p.get_piece_size())]
         self.words: dict[str, bytes] = {}
-        self.follows = lru_cache(1 << 18)(self._follows)
+        self.earlier: dict[str, bytes] = {}
+        self.follows = lru_cache(1 << 16)(self._follows)
 
     def _bytes(self, k: int) -> bytes:
         piece = self.processor.id_to_piece(k)
@@ -57,19 +60,28 @@ class Pieces:
         return b"" if self.processor.is_control(k) else piece.replace(SPACE, " ").encode("utf-8")
 
     def encode(self, text: str) -> bytes:
-        """All ids of ``text`` as 32-bit integers. Pieces never cross the start of a word, so
-        where single spaces separate the words, each is looked up by itself."""
-        if not text or "  " in text or text[0] == " " or text[-1] == " " or SPACE in text:
-            return array("i", self.processor.encode(text)).tobytes()
-        words = text.split(" ")
-        found = list(map(self.words.get, words))
-        if None in found:
-            if len(self.words) >= MOST_WORDS:
-                self.words.clear()
-            new = [word for word in set(words) if word not in self.words]
-            self.words.update(zip(new, [array("i", ids).tobytes() for ids in self.processor.encode(new, num_threads=1)]))
-            found = map(self.words.__getitem__, words)
-        return b"".join(found)
+        """All ids of ``text`` as 32-bit integers."""
+        return self.encode_all([text])[0]
+
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """All ids of each text as 32-bit integers. Pieces never cross the start of a word, so
+        where single spaces separate the words, each different word is looked up by itself."""
+        split = [None if not t or "  " in t or t[0] == " " or t[-1] == " " or SPACE in t else t.split(" ") for t in texts]
+        ids = self._ids_of({word for words in split if words for word in words})
+        return [
+            array("i", self.processor.encode(text)).tobytes() if words is None else b"".join(map(ids.__getitem__, words))
+            for text, words in zip(texts, split)
+        ]
+
+    def _ids_of(self, words: set[str]) -> dict[str, bytes]:
+        if len(self.words) >= MOST_WORDS:
+            self.earlier, self.words = self.words, {}
+        for word in [word for word in words if word in self.earlier]:
+            self.words[word] = self.earlier.pop(word)
+        new = [word for word in words if word not in self.words]
+        found = self.processor.encode(new, num_threads=1) if new else []
+        self.words.update(zip(new, [array("i", ids).tobytes() for ids in found]))
+        return self.words
 
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids``, with the space that the encoder puts before it."""
@@ -195,6 +207,12 @@ def _lists(ids: list[bytes]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(np.frombuffer(b"".join(ids), np.int32)))
 
 
+def _in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(start, ROWS_AT_ONCE)
+
+
 _loaded: dict[bytes, Pieces] = {}
 
 
@@ -217,13 +235,13 @@ def encode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: s
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = load(model)
-        for batch in batches:
-            ids = _lists([pieces.encode(text or "") for text in batch.column(2).to_pylist()])
+        for batch in _in_parts(batches):
+            ids = _lists(pieces.encode_all([text or "" for text in batch.column(2).to_pylist()]))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), ids], names=["id", "row", "ids"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = load(model)
-        for batch in batches:
+        for batch in _in_parts(batches):
             for place, text in enumerate(batch.column(2).to_pylist()):
                 text, rows = SPACE + text.replace(" ", SPACE), []
                 for k, start in enumerate(range(0, len(text), CHUNK)):
@@ -260,7 +278,7 @@ def encode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: s
 
     def traced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = load(model)
-        for batch in batches:
+        for batch in _in_parts(batches):
             ids = [
                 Chunk(pieces, r["text"], r["begin"], r["end"]).encode(r["enter"], r["leave"])
                 for r in batch.select(["text", "begin", "end", "enter", "leave"]).to_pylist()
@@ -286,7 +304,7 @@ def decode(encoded: DataFrame, model_file: str, id_col: str = "doc_id") -> DataF
 
     def text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoded = load(model).decode
-        for batch in batches:
+        for batch in _in_parts(batches):
             texts = [decoded(ids.values.to_numpy().tolist()) for ids in batch.column(3)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(texts, pa.string())], names=["id", "row", "chunk", "text"])
 

@@ -158,3 +158,14 @@ def test_rare_languages_are_learned(spark):
     rows += [(f"der hund und die katze {k}", "de") for k in range(60)] + [("o gato e o cachorro", "pt")]
     labelled = spark.createDataFrame(rows, "text string, lang string")
     assert learn_languages(labelled, Evidence(most_examples=50))[0] == ["de", "en", "pt"]
+
+
+def test_forgotten_words_get_the_same_ids(monkeypatch):
+    monkeypatch.setattr(sentencepiece_scan, "MOST_WORDS", 3)
+    with open(file("piece_bpe_32k.model"), "rb") as model:
+        pieces = sentencepiece_scan.Pieces(model.read())
+    texts = ["one two three four", "", "two  spaces", "five six one", "seven eight", "one two nine"]
+    for _ in range(3):
+        for text in texts:
+            assert np.frombuffer(pieces.encode_all([text])[0], np.int32).tolist() == pieces.processor.encode(text)
+            assert len(pieces.words) + len(pieces.earlier) <= 12
