@@ -8,7 +8,10 @@ routes the catalog through one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from typing import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from kassa.functions.html_cards import find_cards
@@ -16,24 +19,62 @@ from kassa.functions.ordering import number_rows
 from kassa.functions.running import running_totals
 from kassa.sources.tables import ShopTables
 
+CARD_SCHEMA = (
+    "page_no bigint, card_no bigint, category string, separator string, "
+    "raw_name string, raw_price string"
+)
+
 NBSP = "\u00a0"
 
+# Pages whose cards a task holds in Python at once.
+PAGES_AT_ONCE = 64
+
+
 class CatalogExtractionError(ValueError):
     """A card has no title or no parseable price and ``on_error='fail'`` was asked."""
 
 
+def _cards_of_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, PAGES_AT_ONCE):
+            pages = batch.slice(start, PAGES_AT_ONCE)
+            place, card_no, raw_name, raw_price = [], [], [], []
+            for k, html in enumerate(pages.column("html")):
+                for n, (name, price) in enumerate(find_cards(html.as_py() or "")):
+                    place.append(k)
+                    card_no.append(n)
+                    raw_name.append(name)
+                    raw_price.append(price)
+            own = pages.select(["page_no", "category", "separator"]).take(pa.array(place, pa.int32()))
+            yield pa.RecordBatch.from_arrays(
+                [
+                    own.column("page_no"),
+                    pa.array(card_no, pa.int64()),
+                    own.column("category"),
+                    own.column("separator"),
+                    pa.array(raw_name, pa.string()),
+                    pa.array(raw_price, pa.string()),
+                ],
+                names=["page_no", "card_no", "category", "separator", "raw_name", "raw_price"],
+            )
+
+
+PAGE_SCHEMA = pa.schema({"page_no": pa.int64(), "html": pa.string(), "category": pa.string(), "separator": pa.string()})
+
+
+def _cards_of_page(page: Row) -> list[dict]:
+    batch = pa.RecordBatch.from_pylist([page.asDict()], schema=PAGE_SCHEMA)
+    return [card for cards in _cards_of_pages(iter([batch])) for card in cards.to_pylist()]
+
+
 def extract_product_cards(pages: DataFrame) -> DataFrame:
     """One row per product card of every page, numbered 0.. per page in document order,
     with the raw text of its title and price element (null where missing)."""
-    # Plain rows reach Python a hundred at a time; an Arrow batch would hold thousands of whole pages.
+    # Plain rows reach Python a hundred at a time; Spark's Arrow batches would hold thousands of whole pages.
     # Not deterministic, so that no filter on the cards parses a page again.
-    kind = "array<struct<raw_name string, raw_price string>>"
-    cards = F.udf(lambda html: find_cards(html or ""), kind, useArrow=False).asNondeterministic()
-    return (
-        pages.select("page_no", "category", "separator", cards("html").alias("cards"))
-        .select("page_no", "category", "separator", F.posexplode("cards").alias("place", "card"))
-        .select("page_no", F.col("place").cast("long").alias("card_no"), "category", "separator", "card.raw_name", "card.raw_price")
-    )
+    cards = F.udf(_cards_of_page, f"array<struct<{CARD_SCHEMA}>>", useArrow=False)
+    page = F.struct("page_no", "html", "category", "separator")
+    return pages.select(cards.asNondeterministic()(page).alias("cards")).select(F.inline("cards"))
 
 
 def product_name(raw_name, separator) -> F.Column:
