@@ -24,8 +24,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kassa.functions.dates import as_date
+from kassa.operators.best_products import best_new_products
 from kassa.operators.near_duplicates import normalize_name, shingles
 from kassa.operators.sales import order_totals_from, priced_lines, sales_lines_from
+from kassa.session import ensure_checkpoint_dir
 from kassa.sources.staging import stage
 
 
@@ -165,6 +167,7 @@ def product_recommendations(purchases: DataFrame, k: int = 5, rank: int = 16, se
     ALS takes 32-bit ids; when customer or product ids do not fit, they are re-numbered
     densely for training and mapped back in the result.
     """
+    purchases = stage(purchases, "purchases")
     maps = {c: _dense_ids(purchases, c) for c in ("customer_id", "product_id")}
     dense = purchases
     for c, m in maps.items():
@@ -183,6 +186,7 @@ def product_recommendations(purchases: DataFrame, k: int = 5, rank: int = 16, se
 
 
 def _recommend(purchases: DataFrame, k: int, rank: int, seed: int) -> DataFrame:
+    ensure_checkpoint_dir(purchases.sparkSession)
     als = ALS(
         userCol="customer_id",
         itemCol="product_id",
@@ -194,24 +198,12 @@ def _recommend(purchases: DataFrame, k: int, rank: int, seed: int) -> DataFrame:
         alpha=10.0,
         seed=seed,
         coldStartStrategy="drop",
+        # With a checkpoint, what earlier steps have shuffled is deleted.
+        checkpointInterval=2,
     )
     model = als.fit(purchases)
-    bought = purchases.select("customer_id", "product_id")
-    counts = bought.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n")).cache()
-    # Ask each customer for k plus as many products as they bought, so that dropping
-    # bought products still leaves k. Most customers are served by one call sized by a
-    # high quantile of the bought counts; the few above it get a second call sized for
-    # them alone, so one heavy buyer does not widen every customer's list.
-    typical = int(counts.approxQuantile("n", [0.99], 0.001)[0] or 0) if counts.take(1) else 0
-    heavy = counts.where(F.col("n") > typical)
-    most = heavy.agg(F.max("n")).first()[0]
-    recs = model.recommendForUserSubset(counts.where(F.col("n") <= typical), k + typical)
-    if most is not None:
-        recs = recs.unionByName(model.recommendForUserSubset(heavy, k + int(most)))
-    flat = recs.select("customer_id", F.explode("recommendations").alias("r")).select(
-        "customer_id", F.col("r.product_id").alias("product_id"), F.col("r.rating").cast("double").alias("score")
-    )
-    fresh = flat.join(bought, ["customer_id", "product_id"], "left_anti")
+    bought = purchases.select(F.col("customer_id").cast("int"), F.col("product_id").cast("int"))
+    fresh = best_new_products(model.userFactors, model.itemFactors, bought, k)
     w = Window.partitionBy("customer_id").orderBy(F.col("score").desc(), "product_id")
     return (
         fresh.withColumn("rank", F.row_number().over(w))
