@@ -39,6 +39,11 @@ def clean_customers(customers: DataFrame) -> DataFrame:
     return collapse_unique(customers, "id")
 
 
+def cleaned_customers_of(db) -> DataFrame:
+    """The cleaned customers of the loaded shop tables ``db``."""
+    return db.summary.customers if db.summary else clean_customers(db.customers)
+
+
 def trim_white(c: Column) -> Column:
     """``c`` without leading or trailing Unicode white space."""
     return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")

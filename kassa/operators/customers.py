@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from kassa.functions.cleaning import clean_customers, clean_orders, cleaned_orders_of
+from kassa.functions.cleaning import clean_customers, clean_orders, cleaned_customers_of, cleaned_orders_of
 from kassa.functions.dates import as_date, day_label, month_index, month_label, month_start
 from kassa.functions.running import running_totals
 from kassa.session import ensure_checkpoint_dir
@@ -32,7 +32,7 @@ def customer_recency(db: ShopTables, as_of=None, bounds: tuple[int, int] = (60,
         .groupBy("customer_id")
         .agg(F.max("order_date").alias("last_date"))
     )
-    cust = clean_customers(db.customers).select(F.col("id").alias("customer_id"), "name")
+    cust = cleaned_customers_of(db).select(F.col("id").alias("customer_id"), "name")
     days = F.datediff(as_date(as_of), F.col("last_date")).cast("long")
     seg = (
         F.when(days <= bounds[0], "active").when(days <= bounds[1], "medium").otherwise("lapsed")

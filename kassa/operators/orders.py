@@ -21,35 +21,51 @@ from kassa.schemas import ORDER_STATUSES
 from kassa.sources.tables import ShopTables
 
 
+def _counted_orders(db: ShopTables) -> DataFrame:
+    """``order_date, status, order_count`` of cleaned orders: one by one, or per day from a summary."""
+    return db.summary.order_days if db.summary else cleaned_orders_of(db).withColumn("order_count", F.lit(1))
+
+
+def _count_orders(counts) -> F.Column:
+    return F.coalesce(F.sum(counts), F.lit(0))
+
+
+def orders_per_day(orders_clean: DataFrame) -> DataFrame:
+    """Number of cleaned orders per ``order_date`` and ``status``."""
+    return orders_clean.groupBy("order_date", "status").agg(F.count(F.lit(1)).alias("order_count"))
+
+
 def order_count(db: ShopTables) -> DataFrame:
     """Number of cleaned orders."""
-    return cleaned_orders_of(db).agg(F.count(F.lit(1)).alias("order_count"))
+    return _counted_orders(db).agg(_count_orders("order_count").alias("order_count"))
 
 
 def _status_counts(statuses=ORDER_STATUSES):
     return [
-        F.count_if(F.col("status") == F.lit(s)).cast("long").alias(s) for s in statuses
+        _count_orders(F.when(F.col("status") == F.lit(s), F.col("order_count"))).alias(s) for s in statuses
     ]
 
 
 def order_count_by_status(db: ShopTables) -> DataFrame:
     """Orders whose status is exactly completed, cancelled and processing, in one row."""
-    return cleaned_orders_of(db).agg(*_status_counts())
+    return _counted_orders(db).agg(*_status_counts())
+
+
+def first_and_last_date() -> list[F.Column]:
+    """Aggregates of stored orders: their earliest and latest ``order_date``."""
+    return [F.min("order_date").alias("first_order_date"), F.max("order_date").alias("last_order_date")]
 
 
 def order_date_range(db: ShopTables) -> DataFrame:
     """Earliest and latest ``order_date`` over all stored order rows."""
-    return db.orders.agg(
-        F.min("order_date").alias("first_order_date"),
-        F.max("order_date").alias("last_order_date"),
-    )
+    return db.summary.date_range if db.summary else db.orders.agg(*first_and_last_date())
 
 
 def _orders_by(db: ShopTables, bucket) -> DataFrame:
     return (
-        cleaned_orders_of(db)
+        _counted_orders(db)
         .groupBy(bucket.alias("_d"))
-        .agg(F.count(F.lit(1)).alias("order_count"))
+        .agg(_count_orders("order_count").alias("order_count"))
         .orderBy("_d")
         .select(day_label(F.col("_d")).alias("period"), "order_count")
     )
@@ -73,7 +89,7 @@ def orders_by_month(db: ShopTables) -> DataFrame:
 def monthly_status_pivot(db: ShopTables) -> DataFrame:
     """Orders per month and status, one column per status, 0 where none."""
     return (
-        cleaned_orders_of(db)
+        _counted_orders(db)
         .groupBy(month_start(F.col("order_date")).alias("_m"))
         .agg(*_status_counts())
         .orderBy("_m")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kassa.functions.cleaning import clean_customers, clean_orders
+from kassa.functions.cleaning import clean_orders, cleaned_customers_of
 from kassa.operators.sales import order_totals_of, sales_lines_from
 from kassa.sources.tables import ShopTables
 
@@ -35,7 +35,7 @@ def top_customers(db: ShopTables, k: int = 10, status: str = "completed") -> Dat
     per_customer = totals.groupBy("customer_id").agg(
         F.sum("order_total").alias("revenue"), F.count(F.lit(1)).alias("order_count")
     )
-    cust = clean_customers(db.customers).select(
+    cust = cleaned_customers_of(db).select(
         F.col("id").alias("customer_id"), "name", "city"
     )
     ranked = _top_k(per_customer.join(cust, "customer_id"), "revenue", "customer_id", k)

@@ -68,19 +68,42 @@ def order_totals_from(sales: DataFrame) -> DataFrame:
     )
 
 
+def _with_status(df: DataFrame, status: str | None) -> DataFrame:
+    return df if status is None else df.where(F.col("status") == F.lit(status))
+
+
 def order_totals_of(db: ShopTables, status: str | None) -> DataFrame:
     """Totals of the orders with ``status`` (all if ``None``) that have sales lines."""
     if db.summary:
-        return db.summary.totals if status is None else db.summary.totals.where(F.col("status") == F.lit(status))
+        return _with_status(db.summary.totals, status)
     return order_totals_from(
         sales_lines_from(clean_orders(db.orders), db.lines, db.products, status)
     )
 
 
+def counted_totals(totals: DataFrame) -> DataFrame:
+    """Order totals with their ``order_count`` and ``total_count``, which leaves out null totals."""
+    known = F.col("order_total").isNotNull().cast("int")
+    return totals.withColumns({"order_count": F.lit(1), "total_count": known})
+
+
+def totals_per_day(totals: DataFrame) -> DataFrame:
+    """``counted_totals`` summed per ``order_date`` and ``status``."""
+    sums = [F.sum(c).alias(c) for c in ("order_total", "order_count", "total_count")]
+    return counted_totals(totals).groupBy("order_date", "status").agg(*sums)
+
+
+def counted_totals_of(db: ShopTables, status: str | None) -> DataFrame:
+    """``order_totals_of`` for reports that add them up: order by order, or per day from a summary."""
+    if db.summary:
+        return _with_status(db.summary.sales_days, status)
+    return counted_totals(order_totals_of(db, status))
+
+
 def monthly_from_totals(totals: DataFrame) -> DataFrame:
-    """``month_start, revenue, order_count`` per month of per-order totals."""
+    """``month_start, revenue, order_count`` per month of counted totals."""
     return totals.groupBy(month_start(F.col("order_date")).alias("month_start")).agg(
-        F.sum("order_total").alias("revenue"), F.count(F.lit(1)).alias("order_count")
+        F.sum("order_total").alias("revenue"), F.sum("order_count").alias("order_count")
     )
 
 
@@ -90,7 +113,7 @@ def monthly_revenue(db: ShopTables, status: str = "completed") -> DataFrame:
     Columns ``month`` ('yyyy-MM'), ``revenue``, ``order_count``; ascending by month. Months
     without lines are absent.
     """
-    m = monthly_from_totals(order_totals_of(db, status))
+    m = monthly_from_totals(counted_totals_of(db, status))
     return m.orderBy("month_start").select(
         month_label(F.col("month_start")).alias("month"), "revenue", "order_count"
     )
@@ -103,7 +126,7 @@ def grouped_thousands(c) -> F.Column:
 
 def monthly_revenue_series(db: ShopTables, status: str = "completed") -> DataFrame:
     """Chart data: monthly revenue with a typed ``month_start`` and a grouped label."""
-    m = monthly_from_totals(order_totals_of(db, status))
+    m = monthly_from_totals(counted_totals_of(db, status))
     return m.orderBy("month_start").select(
         "month_start",
         month_label(F.col("month_start")).alias("month"),
@@ -124,9 +147,9 @@ def order_totals(db: ShopTables, status: str | None = "completed") -> DataFrame:
 
 def avg_order_value_ratio(db: ShopTables) -> DataFrame:
     """Sum of completed order totals over their number, as a true division."""
-    t = order_totals_of(db, "completed")
+    t = counted_totals_of(db, "completed")
     return t.agg(
-        (F.sum("order_total").cast("double") / F.count("order_total")).alias(
+        (F.sum("order_total").cast("double") / F.sum("total_count")).alias(
             "avg_revenue_completed"
         )
     )
@@ -134,9 +157,9 @@ def avg_order_value_ratio(db: ShopTables) -> DataFrame:
 
 def avg_order_value_completed(db: ShopTables) -> DataFrame:
     """Mean completed order total, unrounded."""
-    t = order_totals_of(db, "completed")
+    t = counted_totals_of(db, "completed")
     return t.agg(
-        (F.sum("order_total").cast("double") / F.count("order_total")).alias(
+        (F.sum("order_total").cast("double") / F.sum("total_count")).alias(
             "avg_revenue_completed"
         )
     )
@@ -144,8 +167,8 @@ def avg_order_value_completed(db: ShopTables) -> DataFrame:
 
 def avg_order_value_all(db: ShopTables) -> DataFrame:
     """Mean order total over every status, rounded half away from zero to a whole unit."""
-    t = order_totals_of(db, None)
-    mean = round_div(F.sum("order_total"), F.count("order_total"))
+    t = counted_totals_of(db, None)
+    mean = round_div(F.sum("order_total"), F.sum("total_count"))
     return t.agg(mean.cast("long").alias("avg_revenue_full"))
 
 
@@ -175,7 +198,7 @@ def revenue_by_category_month(db: ShopTables, status: str = "completed") -> Data
 
 def month_over_month_revenue_growth(db: ShopTables, status: str = "completed") -> DataFrame:
     """Monthly revenue beside the previous calendar month's and the relative change."""
-    m = monthly_from_totals(order_totals_of(db, status))
+    m = monthly_from_totals(counted_totals_of(db, status))
     prev = m.select(
         F.add_months(F.col("month_start"), 1).alias("month_start"),
         F.col("revenue").alias("prev_revenue"),
@@ -202,7 +225,7 @@ def cumulative_revenue_by_month(db: ShopTables, status: str = "completed") -> Da
 
     One row per month with sales: the window runs over calendar months, a bounded set.
     """
-    m = monthly_from_totals(order_totals_of(db, status))
+    m = monthly_from_totals(counted_totals_of(db, status))
     w = Window.orderBy("month_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         m.withColumn("cumulative_revenue", F.sum("revenue").over(w))
@@ -218,12 +241,12 @@ def reconcile_revenue_totals(db: ShopTables) -> DataFrame:
     ``order_months`` sums monthly order counts, ``orders`` counts order totals;
     ``consistent`` holds when the two sums are equal and ``order_months >= orders``.
     """
-    totals = order_totals_of(db, "completed")
+    totals = counted_totals_of(db, "completed")
     monthly = monthly_from_totals(totals).agg(
         F.sum("revenue").alias("monthly_sum"), F.sum("order_count").alias("order_months")
     )
     whole = totals.agg(
-        F.sum("order_total").alias("totals_sum"), F.count(F.lit(1)).alias("orders")
+        F.sum("order_total").alias("totals_sum"), F.coalesce(F.sum("order_count"), F.lit(0)).alias("orders")
     )
     # Both sides are single-row global aggregates, paired on a constant key.
     one = F.lit(1).alias("_one")

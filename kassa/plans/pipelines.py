@@ -11,13 +11,14 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kassa import schemas
 from kassa.functions.cleaning import clean_customers, clean_orders, collapse_unique
 from kassa.functions.hot_keys import hot_values, spread_join
 from kassa.operators import catalog, constraints, prices, sales, status_feed
+from kassa.operators.orders import first_and_last_date, orders_per_day
 from kassa.session import ensure_checkpoint_dir, fresh_output_dir
 from kassa.sources import tables as src
 from kassa.sources.staging import stage
@@ -243,15 +244,15 @@ def sales_report_builders(as_of):
 
 
 def summarised(db: src.ShopTables) -> src.ShopTables:
-    """Stored copies of the tables that reports need, with a summary of orders and lines.
+    """A stored copy of the products and a summary of all that reports need of the other tables.
 
     Reads each table of ``db`` once. Lines are summed per order and product first, so neither a hot
     order nor a hot product brings all its lines into one task.
     """
     customers = stage(clean_customers(db.customers), "report-customers")
     products = stage(db.products, "report-products")
-    all_orders = stage(db.orders, "report-all-orders")
-    orders = stage(clean_orders(all_orders), "report-orders")
+    dates = Observation()
+    orders = stage(clean_orders(db.orders.observe(dates, *first_and_last_date())), "report-orders")
     units = F.sum("quantity").alias("quantity")
     sold = stage(db.lines.groupBy("order_id", "product_id").agg(units), "report-lines")
     price = products.select(F.col("id").alias("product_id"), "price")
@@ -259,10 +260,18 @@ def summarised(db: src.ShopTables) -> src.ShopTables:
     of_order = orders.select(F.col("id").alias("order_id"), "customer_id", "order_date", "status")
     priced = priced.withColumn("amount", F.col("quantity") * F.col("price")).join(of_order, "order_id", "left")
     priced = stage(priced, "report-priced-orders")
-    totals = sales.order_totals_from(priced.where(F.col("order_date").isNotNull()))
+    totals = stage(sales.order_totals_from(priced.where(F.col("order_date").isNotNull())), "report-totals")
     by_product = priced.groupBy("product_id", "status").agg(units, F.sum("amount").alias("revenue"))
-    summary = src.SalesSummary(orders, stage(totals, "report-totals"), stage(by_product, "report-products-sold"))
-    return src.ShopTables(customers=customers, products=products, orders=all_orders, summary=summary)
+    summary = src.SalesSummary(
+        customers=customers,
+        orders=orders,
+        totals=totals,
+        products=stage(by_product, "report-products-sold"),
+        order_days=stage(orders_per_day(orders), "report-order-days"),
+        sales_days=stage(sales.totals_per_day(totals), "report-sales-days"),
+        date_range=products.sparkSession.createDataFrame([dates.get], "first_order_date date, last_order_date date"),
+    )
+    return src.ShopTables(products=products, summary=summary)
 
 
 def publish_sales_reports(
@@ -270,7 +279,7 @@ def publish_sales_reports(
 ) -> DataFrame:
     """Run the standard sales reports and write each to ``<output>/<report_name>`` (overwrite).
 
-    Every shop table is read once; all reports share the priced orders computed from it. Returns
+    Every shop table is read once; all reports share the summary computed from it. Returns
     ``report_name, row_count``.
     """
     output = output or fresh_output_dir(spark, "reports")
@@ -280,9 +289,10 @@ def publish_sales_reports(
     db = summarised(db)
     counts = []
     for name, build in sales_report_builders(as_of).items():
-        path = os.path.join(output, name)
-        build(db).write.mode("overwrite").parquet(path)
-        counts.append((name, spark.read.parquet(path).count()))
+        written = Observation()
+        report = build(db).observe(written, F.count(F.lit(1)).alias("row_count"))
+        report.write.mode("overwrite").parquet(os.path.join(output, name))
+        counts.append((name, written.get["row_count"]))
     return spark.createDataFrame(counts, "report_name string, row_count bigint").orderBy("report_name")
 
 

@@ -55,14 +55,20 @@ def scan_table(spark: SparkSession, location: str, name: str) -> DataFrame:
 class SalesSummary:
     """What many reports need of orders and lines, computed and stored once.
 
-    ``orders`` are the cleaned orders. ``totals`` has a row per order with sales lines.
+    ``customers`` and ``orders`` are cleaned. ``totals`` has a row per order with sales lines.
     ``products`` has ``quantity`` and ``revenue`` per catalog product and order status, with a null
-    status for lines of unknown orders.
+    status for lines of unknown orders. ``order_days`` and ``sales_days`` count ``orders`` and sum
+    ``totals`` per day and status, so reports over time read no single orders. ``date_range`` has the
+    first and last date of all stored orders.
     """
 
+    customers: DataFrame
     orders: DataFrame
     totals: DataFrame
     products: DataFrame
+    order_days: DataFrame
+    sales_days: DataFrame
+    date_range: DataFrame
 
 
 @dataclass(frozen=True)

@@ -240,6 +240,23 @@ def test_published_reports_equal_their_own_queries_and_share_one_read(spark, odd
     assert not any(odd_dir in file for build in builders.values() for file in build(shared).inputFiles())
 
 
+def test_published_reports_over_time_read_no_single_orders(spark, odd_dir):
+    shared = pipelines.summarised(load_shop_tables_raw(spark, odd_dir, SHOP))
+    single = {*shared.summary.orders.inputFiles(), *shared.summary.totals.inputFiles()}
+    builders = pipelines.sales_report_builders("2026-01-01")
+    reading = {name for name, build in builders.items() if single & {*build(shared).inputFiles()}}
+    assert reading == {"order_totals", "top_customers", "customer_recency"}
+
+
+def test_reports_of_a_shop_without_rows_equal_their_own_queries(spark, scratch):
+    for name in SHOP:
+        spark.createDataFrame([], schemas.SHOP_TABLES[name]).write.parquet(f"{scratch}/{name}.parquet")
+    counts = dict(map(tuple, pipelines.publish_sales_reports(spark, scratch, f"{scratch}/out").collect()))
+    for name, count in counts.items():
+        own = rows(getattr(reports, name)(spark, scratch))
+        assert rows(spark.read.parquet(f"{scratch}/out/{name}")) == own and count == len(own), name
+
+
 # ---------------------------------------------------------------- databases
 
 
