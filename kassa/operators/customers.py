customer_first_purchase_category: price the order lines once

Symptom: The report shuffled 380 MB for 8.1 million stored rows and read the order lines and the catalog twice.
Evidence: The plan has two copies of the whole join of lines, products and orders: one for the categories, one only to count each customer's orders. They keep different columns, so Spark could not share them.
Fix: Each order's main category now stands for the order, so one pass gives the first purchase, the categories and the number of orders. The second join and the join of both results are gone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 769 -> 630 s, shuffle 2.60 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.42 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 1007 -> 1141 MB; at 6 GB of input CPU 2849 -> 2332 s, shuffle 16.21 -> 13.72 GB, spill 2.88 -> 0.00 GB, read 4.23 -> 2.50 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 1040 -> 805 MB; with hot keys, at 1 GB of input CPU 709 -> 620 s, shuffle 2.24 -> 1.95 GB, spill 0.15 -> 0.10 GB, read 0.68 -> 0.40 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 1074 -> 1208 MB.

@@ -343,17 +343,21 @@ def customer_first_purchase_category(db: ShopTables, status: str = "completed")
     amounts = lines.groupBy("customer_id", "order_date", "order_id", "category").agg(
         F.sum(F.coalesce("amount", F.lit(0))).alias("amount")
     )
-    # The smallest of these is the first order's category with the largest amount.
-    first = F.struct("order_date", "order_id", (-F.col("amount")).alias("less"), "category")
-    by_category = amounts.groupBy("customer_id", "category").agg(
-        F.min(first).alias("first"), F.max(F.struct("order_date", "order_id")).alias("last")
+    # One category of each order, that with the largest amount, is its main one and stands for the order.
+    place = F.row_number().over(Window.partitionBy("order_id").orderBy(F.col("amount").desc(), "category"))
+    order = F.struct("order_date", "order_id")
+    by_category = (
+        amounts.withColumn("main", place == 1)
+        .groupBy("customer_id", "category")
+        .agg(F.count_if("main").alias("orders"), F.min(F.when(F.col("main"), order)).alias("first"), F.max(order).alias("last"))
     )
-    orders = amounts.select("customer_id", "order_id").distinct().groupBy("customer_id").agg(F.count(F.lit(1)).alias("orders"))
     bought = by_category.groupBy("customer_id").agg(
-        F.min("first").alias("first"), F.collect_list(F.struct("category", "last")).alias("bought")
+        F.sum("orders").alias("orders"),
+        F.min(F.when(F.col("first").isNotNull(), F.struct("first.*", "category"))).alias("first"),
+        F.collect_list(F.struct("category", "last")).alias("bought"),
     )
     later = F.filter("bought", lambda b: b["last"]["order_id"] != F.col("first.order_id"))
-    return bought.join(orders, "customer_id").select(
+    return bought.select(
         "customer_id",
         F.col("first.order_date").alias("first_order_date"),
         F.col("first.category").alias("first_category"),
